@@ -1,0 +1,20 @@
+"""Joins whose small side is broadcast only behind a measured size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows we broadcast from a side whose size grows with the data.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def bounded_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count is an extra (cheap) job.  Beyond the bound the side is returned
+    unmarked, so Spark plans a shuffle join, which adaptive execution can still
+    split when a key is skewed.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
