@@ -86,7 +86,7 @@ def score_counts(df: DataFrame, group: list[str], score: Column, label: Column)
 
 
 def _class_totals(counts: DataFrame, group: list[str]) -> DataFrame:
-    return counts.groupBy(*group).agg(F.sum("p").alias("P"), F.sum("n").alias("N"))
+    return counts.groupBy(*group).agg(F.sum("p").alias("__pos"), F.sum("n").alias("__neg"))
 
 
 def roc_curve(df: DataFrame, group: list[str], score: Column, label: Column) -> DataFrame:
@@ -102,14 +102,14 @@ def roc_curve(df: DataFrame, group: list[str], score: Column, label: Column) ->
     points = cum.select(
         *group,
         F.col("score").alias("threshold"),
-        F.try_divide(F.col("cum_n").cast("double"), F.col("N").cast("double")).alias("fpr"),
-        F.try_divide(F.col("cum_p").cast("double"), F.col("P").cast("double")).alias("tpr"),
+        F.try_divide(F.col("cum_n").cast("double"), F.col("__neg").cast("double")).alias("fpr"),
+        F.try_divide(F.col("cum_p").cast("double"), F.col("__pos").cast("double")).alias("tpr"),
     )
     origin = totals.select(
         *group,
         F.lit(float("inf")).alias("threshold"),
-        F.try_divide(F.lit(0.0), F.col("N").cast("double")).alias("fpr"),
-        F.try_divide(F.lit(0.0), F.col("P").cast("double")).alias("tpr"),
+        F.try_divide(F.lit(0.0), F.col("__neg").cast("double")).alias("fpr"),
+        F.try_divide(F.lit(0.0), F.col("__pos").cast("double")).alias("tpr"),
     )
     return origin.unionByName(points)
 
@@ -144,10 +144,11 @@ def _auc_from_counts(counts: DataFrame, group: list[str], n_ranges: int | None =
     term = F.col("n").cast("double") * (F.col("cum_p").cast("double") - F.col("p").cast("double") / F.lit(2.0))
     agg = cum.groupBy(*group).agg(
         F.sum(term).alias("__s"),
-        F.sum("p").cast("double").alias("P"),
-        F.sum("n").cast("double").alias("N"),
+        F.sum("p").cast("double").alias("__pos"),
+        F.sum("n").cast("double").alias("__neg"),
     )
-    return agg.select(*group, F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__s") / (F.col("P") * F.col("N"))).alias("auc"))
+    pos, neg = F.col("__pos"), F.col("__neg")
+    return agg.select(*group, F.when((pos > 0) & (neg > 0), F.col("__s") / (pos * neg)).alias("auc"))
 
 
 def roc_auc_binned(df: DataFrame, group: list[str], score: Column, label: Column, num_bins: int = 1000) -> DataFrame:
@@ -173,7 +174,7 @@ def roc_auc_binned(df: DataFrame, group: list[str], score: Column, label: Column
 
 def score_histogram(df: DataFrame, group: list[str], score: Column, label: Column, bins: int = 10) -> DataFrame:
     """Rows per group, label and score bin = min(bins, 1 + floor(bins * score)); empty cells omitted."""
-    b = F.least(F.lit(bins), F.lit(1) + F.floor(F.lit(float(bins)) * score).cast("int")).cast("int")
+    b = F.when(score.isNotNull(), F.least(F.lit(bins), F.lit(1) + F.floor(F.lit(float(bins)) * score).cast("int")))
     return (
         df.select(*group, label.alias("label"), b.alias("bin"))
         .filter(F.col("bin").isNotNull())
