@@ -13,25 +13,26 @@ from pyspark.sql import functions as F
 from propensa.functions.columns import category
 from propensa.plans.common import contacts, current_contacts, outcome_col
 from propensa.sources.tables import read_table
-from propensa.sources.workspace import work_path
+from propensa.sources.workspace import fresh_path
 
 
 def write_keyed(df: DataFrame, path: str, key: str) -> None:
-    """Overwrite ``path`` with ``df`` clustered by ``key``: rows of one key share a file
-    and files are sorted by key, so readers filtering or joining on the key prune
-    row groups.  Writing the same rows again gives the same table."""
+    """Write ``df`` to a new folder ``path`` clustered by ``key``: rows of one key share
+    a file and files are sorted by key, so readers filtering or joining on the key
+    prune row groups.  Writing the same rows again gives the same table."""
     n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    df.repartition(int(n), key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    df.repartition(int(n), key).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
 
 
 def contacts_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-loaded version of each contact, all columns unchanged.
 
-    The table is written keyed by contact_id to this application's work folder
-    and read back; running the job again, or on its own output, gives the same rows.
+    The table is written keyed by contact_id to a new folder of this
+    application's work area and read back; running the job again, or on its own
+    output, gives the same rows.
     """
     cur = current_contacts(contacts(spark, tables_dir))
-    path = work_path(spark, "tables", "contacts_current")
+    path = fresh_path(spark, "tables", "contacts_current")
     write_keyed(cur, path, "contact_id")
     return spark.read.parquet(path)
 

@@ -5,13 +5,15 @@ exported CSV, fitted models, stream checkpoints) write below the folder that the
 cluster names in ``spark.checkpoint.dir``.  That folder is shared by all
 executors, so a lost executor never takes written results with it.  Each Spark
 application gets its own sub-folder, so concurrent applications do not collide,
-while re-running a job in the same application overwrites its own output.
+and every write goes to a new folder, so nothing written is ever replaced.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +37,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below this application's work folder in the shared root."""
     app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
     return "/".join([shared_root(spark), "propensa", app, *parts])
+
+
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """A new, never used path below ``work_path(*parts)``, one per write.
+
+    Each run writes its own folder, so DataFrames still reading an earlier
+    run's output are never disturbed and nothing needs to be deleted.
+    """
+    run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    return work_path(spark, *parts, run)
