@@ -381,3 +381,43 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ROW_COUNTS_SQL = _union([f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in CAMPAIGN_TABLES])
+
+
+def profile_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole profiling run as one long report: section, feature, item, value.
+
+    Sections: ``summary`` (numeric describe statistics), ``frequency`` (value
+    counts), ``crosstab`` (labelled counts per categorical value and outcome),
+    ``correlation`` (each pair once), ``histogram`` (ten equal-width bins) and
+    ``downsample`` (class sizes after undersampling the majority).
+    """
+    df = contacts(spark, tables_dir)
+    parts = []
+    summary = profile.numeric_profile(df, NUMERIC_ATTRIBUTES)
+    parts.append(summary.select(F.lit("summary").alias("section"), "feature", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("item"), F.col(s).cast("double").alias("value"))
+        for s in ("count", "mean", "stddev", "min", "max")
+    ]))))
+    freq = profile.value_counts(df, VALUE_COUNT_COLUMNS)
+    parts.append(freq.select(F.lit("frequency").alias("section"), "feature",
+                             F.coalesce("value", F.lit("<null>")).alias("item"), F.col("n").cast("double").alias("value")))
+    cross = profile.crosstab_all(labelled(df), CROSSTAB_FEATURES, outcome_col(), "no", "yes", value_of=clean)
+    parts.append(cross.select(F.lit("crosstab").alias("section"), "feature", F.inline(F.array(
+        F.struct(F.concat(F.coalesce("value", F.lit("<null>")), F.lit(":no")).alias("item"),
+                 F.col("n_neg").cast("double").alias("value")),
+        F.struct(F.concat(F.coalesce("value", F.lit("<null>")), F.lit(":yes")).alias("item"),
+                 F.col("n_pos").cast("double").alias("value")),
+    ))))
+    pairs = profile.correlation_pairs(profile.correlation_matrix(df, _correlation_variables()), CORRELATION_VARIABLES)
+    parts.append(pairs.select(F.lit("correlation").alias("section"), F.col("a").alias("feature"),
+                              F.col("b").alias("item"), F.col("r").alias("value")))
+    hist = profile.histogram(df, NUMERIC_ATTRIBUTES, bins=10)
+    parts.append(hist.select(F.lit("histogram").alias("section"), "feature", F.col("bin").cast("string").alias("item"),
+                             F.col("n").cast("double").alias("value")))
+    down = sampling.undersample_majority(df, outcome_col(), seed=1)
+    parts.append(down.groupBy(outcome_col().alias("item")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+                 .select(F.lit("downsample").alias("section"), F.lit("outcome").alias("feature"), "item", "value"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
