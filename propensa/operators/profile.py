@@ -212,37 +212,33 @@ def crosstab_all(df: DataFrame, features: list[str], outcome: Column, negative:
 def correlation_matrix(df: DataFrame, variables: list[tuple[str, Column]]) -> DataFrame:
     """Pearson r for every ordered pair of variables, diagonal included.
 
-    Each pair uses the rows where both are non-null.  The co-moments come from
-    one aggregate over all pairs (``regr_sxx``/``regr_syy``/``regr_sxy`` are
-    numerically stable and mergeable); r is NULL when a variable is constant or
-    fewer than two rows remain.
+    Each pair uses the rows where both are non-null.  Rows are unpivoted into
+    one ``(a, b, x, y)`` row per unordered pair and grouped by pair, so the
+    aggregate holds three mergeable, numerically stable co-moments
+    (``regr_sxx``/``regr_syy``/``regr_sxy``) per group and stays inside
+    generated code however many variables there are; the partial aggregate
+    leaves one row per pair and task before the shuffle.  r is NULL when a
+    variable is constant or fewer than two rows remain.
     """
     names = [n for n, _ in variables]
     proj = df.select(*[c.cast("double").alias(n) for n, c in variables])
-    aggs = []
-    pairs = []
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            key = f"{a}__{b}"
-            pairs.append((a, b, key))
-            aggs += [
-                F.regr_sxy(F.col(a), F.col(b)).alias(f"sxy__{key}"),
-                F.regr_sxx(F.col(a), F.col(b)).alias(f"sxx__{key}"),
-                F.regr_syy(F.col(a), F.col(b)).alias(f"syy__{key}"),
-            ]
-    row = proj.agg(*aggs)
-    structs = []
-    for a, b, key in pairs:
-        sxy, sxx, syy = (F.col(f"{s}__{key}") for s in ("sxy", "sxx", "syy"))
-        if a == b:
-            r = F.when(sxx > 0, F.lit(1.0))
-        else:
-            raw = F.try_divide(sxy, F.sqrt(sxx * syy))
-            r = F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), r.alias("r")))
-    return row.select(F.inline(F.array(*structs)))
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    long = proj.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs
+    ])))
+    moments = long.groupBy("a", "b").agg(
+        F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"),
+        F.regr_syy(F.col("y"), F.col("x")).alias("syy"),
+        F.regr_sxy(F.col("y"), F.col("x")).alias("sxy"),
+    )
+    sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
+    r = (
+        F.when(F.col("a") == F.col("b"), F.when(sxx > 0, F.lit(1.0)))
+        .when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(sxy, F.sqrt(sxx * syy)))))
+    )
+    upper = moments.select("a", "b", r.alias("r"))
+    lower = upper.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    return upper.unionByName(lower)
 
 
 def correlation_pairs(matrix: DataFrame, order: list[str]) -> DataFrame:

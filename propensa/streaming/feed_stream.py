@@ -9,6 +9,7 @@ lines are written per batch; the final table equals the batch ingest.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +42,12 @@ def start_feed_ingest(spark: SparkSession, source: str, out_root: str, max_files
         known = _known_headers(batch.sparkSession, head_path)
         headers = batch_headers if known is None else batch_headers.unionByName(known).dropDuplicates(["file_name"])
         parsed = parse_feed(batch, headers=headers)
-        write_batch_partition(parsed.good, good_path, batch_id)
-        write_batch_partition(parsed.rejected, bad_path, batch_id)
+        parsed.lines.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch_partition(parsed.good, good_path, batch_id)
+            write_batch_partition(parsed.rejected, bad_path, batch_id)
+        finally:
+            parsed.lines.unpersist()
         write_batch_partition(batch_headers, head_path, batch_id)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_root}/_checkpoint")
