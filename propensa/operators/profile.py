@@ -236,9 +236,13 @@ def correlation_matrix(df: DataFrame, variables: list[tuple[str, Column]]) -> Da
         F.when(F.col("a") == F.col("b"), F.when(sxx > 0, F.lit(1.0)))
         .when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(sxy, F.sqrt(sxx * syy)))))
     )
-    upper = moments.select("a", "b", r.alias("r"))
-    lower = upper.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    return upper.unionByName(lower)
+    both = F.when(
+        F.col("a") == F.col("b"), F.array(F.struct(F.col("a"), F.col("b"), r.alias("r")))
+    ).otherwise(F.array(
+        F.struct(F.col("a"), F.col("b"), r.alias("r")),
+        F.struct(F.col("b").alias("a"), F.col("a").alias("b"), r.alias("r")),
+    ))
+    return moments.select(F.inline(both))
 
 
 def correlation_pairs(matrix: DataFrame, order: list[str]) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.functions.columns import clean, labelled_outcome
+from propensa.functions.columns import labelled_outcome
 from propensa.operators.frames import latest_version
 from propensa.sources.tables import read_table
+from propensa.sources.workspace import fresh_path
 
 # Numeric call attributes profiled by the reports, in report order.
 NUMERIC_ATTRIBUTES = ["age", "balance", "day", "duration", "campaign", "pdays", "previous"]
@@ -55,5 +56,27 @@ def model_rows(df: DataFrame) -> DataFrame:
     return cur.filter(outcome_col().isNotNull() & F.col("age").isNotNull() & F.col("balance").isNotNull())
 
 
-def cleaned(c: str) -> F.Column:
-    return clean(c)
+def label_col() -> F.Column:
+    """1.0 for a 'yes' outcome, else 0.0."""
+    return F.when(outcome_col() == "yes", F.lit(1.0)).otherwise(F.lit(0.0))
+
+
+_MODEL_ROWS: dict[tuple, str] = {}
+
+
+def model_rows_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model rows with the columns the models use, plus ``label``, as a written table.
+
+    Computed once per application and tables folder and written to the shared
+    work folder, which cuts the lineage of the current-version aggregate: the
+    feature, training and scoring jobs of the application all read the written
+    table, and a lost executor costs no recomputation of the aggregate.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _MODEL_ROWS:
+        cols = ["contact_id", "loaded_at", "contacted_at", "y", *MODEL_FEATURES]
+        rows = model_rows(contacts(spark, tables_dir).select(*cols)).withColumn("label", label_col())
+        path = fresh_path(spark, "tables", "model_rows")
+        rows.write.mode("errorifexists").parquet(path)
+        _MODEL_ROWS[key] = path
+    return spark.read.parquet(_MODEL_ROWS[key])

@@ -17,8 +17,7 @@ from propensa.operators import features as FT
 from propensa.plans.common import (
     MODEL_CATEGORICAL,
     MODEL_NUMERIC,
-    contacts,
-    model_rows,
+    model_rows_table,
     outcome_col,
 )
 from propensa.sources.tables import read_table
@@ -28,12 +27,7 @@ FIT_BEFORE = "2010-01-01 00:00:00"
 
 
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cols = ["contact_id", "loaded_at", "contacted_at", "y", *MODEL_CATEGORICAL, *MODEL_NUMERIC]
-    return model_rows(contacts(spark, tables_dir).select(*cols))
-
-
-def _label() -> F.Column:
-    return F.when(outcome_col() == "yes", F.lit(1.0)).otherwise(F.lit(0.0))
+    return model_rows_table(spark, tables_dir)
 
 
 def string_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +82,7 @@ def fit_apply_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     applied = chain.transform(rows).select(
         "contact_id",
         (F.col("contacted_at") < F.lit(FIT_BEFORE).cast("timestamp_ntz")).alias("fitted_on"),
-        _label().alias("label"),
+        "label",
         FT.SCALED,
     )
     return FT.slots_long(applied, FT.SCALED, chain.slot_names, ["contact_id", "fitted_on", "label"], keep_zeros=True)
