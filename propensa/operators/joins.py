@@ -10,11 +10,15 @@ DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def bounded_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it holds at most ``max_rows`` rows.
+    """``small`` ready to be broadcast when it holds at most ``max_rows`` rows.
 
-    The count is an extra (cheap) job.  Beyond the bound the side is returned
+    One job fetches at most ``max_rows + 1`` rows.  Within the bound those rows
+    become a local relation marked for broadcast, so the side is computed once
+    and never recomputed for the join.  Beyond the bound the side is returned
     unmarked, so Spark plans a shuffle join, which adaptive execution can still
     split when a key is skewed.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return F.broadcast(small.sparkSession.createDataFrame(rows, small.schema))
+    return small

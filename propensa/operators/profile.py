@@ -9,10 +9,12 @@ anything is shuffled, and only aggregated rows reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from propensa.operators.ordered import running_sums
+
 STATS = ("count", "mean", "stddev", "min", "max")
 
 
@@ -47,12 +49,14 @@ def group_counts(df: DataFrame, features: list[str], by: Column, by_name: str =
 def group_share(df: DataFrame, key: Column, key_name: str) -> DataFrame:
     """Rows per group and their share of all rows.
 
-    The total is a sum over the grouped result (one row per group), so the
-    window that adds it never sees row-level data.
+    The total is summed from the grouped counts into one row, which is
+    broadcast to every group, so no single task ever gathers the groups and the
+    input is scanned once.
     """
     grouped = df.groupBy(key.alias(key_name)).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return grouped.select(key_name, "n", (F.col("n") / total).alias("share"))
+    total = grouped.agg(F.sum("n").alias("__total")).withColumn("__one", F.lit(1))
+    joined = grouped.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
+    return joined.select(key_name, "n", (F.col("n") / F.col("__total")).alias("share"))
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
@@ -142,17 +146,19 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataF
     at least ``p * count`` values <= v.  Returns feature plus one column per p.
 
     Values are first counted per distinct value (a partial aggregate); the
-    cumulative counts are then taken over that distinct-value table only, one
-    window partition per column, never over row-level data.
+    cumulative counts over that distinct-value table come from range-bucketed
+    running sums, so even a column with very many distinct values is never
+    ordered in one task.
     """
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols]))
     ).filter(F.col("v").isNotNull())
     vc = long.groupBy("feature", "v").agg(F.count(F.lit(1)).alias("k"))
-    w = Window.partitionBy("feature").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    vc = vc.withColumn("cum", F.sum("k").over(w)).withColumn("total", F.sum("k").over(Window.partitionBy("feature")))
-    aggs = [F.min(F.when(F.col("cum") >= F.lit(p) * F.col("total"), F.col("v"))).alias(_qname(p)) for p in probs]
-    return vc.groupBy("feature").agg(*aggs)
+    cum = running_sums(vc, ["feature"], "v", ["k"], descending=False)
+    totals = vc.groupBy("feature").agg(F.sum("k").alias("__total"))
+    cum = cum.join(F.broadcast(totals), "feature")
+    aggs = [F.min(F.when(F.col("cum_k") >= F.lit(p) * F.col("__total"), F.col("v"))).alias(_qname(p)) for p in probs]
+    return cum.groupBy("feature").agg(*aggs)
 
 
 def _qname(p: float) -> str:
