@@ -137,6 +137,24 @@ def chain_from_model(model: PipelineModel, categorical: list[str], numeric: list
     return FeatureChain(model=PipelineModel(stages=model.stages[:n]), categorical=categorical, numeric=numeric)
 
 
+def label_index(df: DataFrame, col: str, positive: str | None = None, negative: str | None = None,
+                out: str = "label") -> DataFrame:
+    """Outcome text to a double label.
+
+    With ``positive`` (and ``negative``) named, a ``StringIndexerModel`` built
+    from those two labels maps negative to 0.0 and positive to 1.0 whatever
+    their frequencies; without them a ``StringIndexer`` is fitted, most
+    frequent class first.
+    """
+    if positive is not None:
+        if negative is None:
+            raise ValueError("name the negative class together with the positive class")
+        model = StringIndexerModel.from_labels([negative, positive], inputCol=col, outputCol=out)
+    else:
+        model = StringIndexer(inputCol=col, outputCol=out, stringOrderType="frequencyDesc").fit(df)
+    return model.transform(df)
+
+
 def level_index(rows: DataFrame, categorical: list[str], missing: str = "unknown") -> DataFrame:
     """feature, value, n, idx: each feature's levels by descending count, ties by value.
 

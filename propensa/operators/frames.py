@@ -13,6 +13,11 @@ def _require(df: DataFrame, cols: list[str]) -> None:
         raise ValueError(f"unknown columns {missing}; available: {df.columns}")
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, one column ``n``: the number of rows (a partial + final count)."""
+    return df.agg(F.count(F.lit(1)).alias("n"))
+
+
 def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Ordered projection; unknown names are an error."""
     _require(df, cols)

@@ -3,6 +3,7 @@
 Every stream keeps its progress in a checkpoint folder, so a stopped job
 restarted with the same folder resumes where it stopped without losing or
 repeating input.  Sinks are exactly-once: the built-in file sink, or
-``foreachBatch`` writers that replace only the partition of the micro-batch
-they are writing, so a replayed batch rewrites itself instead of appending twice.
+``foreachBatch`` writers that put every batch attempt in its own folder and
+append a commit record after it, with readers keeping one committed attempt
+per batch; nothing written is ever deleted.
 """

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import glob as _glob
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -36,13 +39,34 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch under ``path/batch_id=<n>``, replacing only that batch's
-    own earlier attempt, so a batch replayed after a restart is written exactly once."""
-    from pyspark.sql import functions as F
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch exactly once, deleting nothing.
 
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id")
-       .parquet(path))
+    The rows go to a new folder ``path/batch_id=<n>/attempt=<id>``; only then
+    is ``(batch_id, attempt)`` appended to ``path/_commits``.  A batch replayed
+    after a restart writes another attempt with the same rows; readers keep one
+    committed attempt per batch, so a batch is never lost (it is replayed until
+    committed) and never counted twice.
+    """
+    attempt = f"a{time.strftime('%Y%m%dT%H%M%S')}{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+    spark = df.sparkSession
+    commit = spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
+    commit.write.mode("append").parquet(f"{path}/_commits")
+
+
+def committed_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """One committed attempt per micro-batch: batch_id, attempt."""
+    commits = spark.read.parquet(f"{path}/_commits")
+    return commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+
+
+def read_committed(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:
+    """Rows of the committed attempts (of the latest batch only, when asked)."""
+    data = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn(
+        "attempt", F.col("attempt").cast("string"))
+    chosen = committed_attempts(spark, path)
+    if latest_only:
+        last = chosen.agg(F.max("batch_id").alias("batch_id"))
+        chosen = chosen.join(last, "batch_id", "left_semi")
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propensa.sources.feed import FEED_FIELDS, feed_headers, feed_lines, output_name, parse_feed
 from propensa.sources.tables import table_path
 from propensa.sources.workspace import fresh_path
-from propensa.streaming.common import read_parquet_stream, run_available, write_batch_partition
+from propensa.streaming.common import read_committed, read_parquet_stream, run_available, write_batch
 
 FEED_SCHEMA = "file_name string, line_no int, line string, received_at timestamp_ntz"
 
@@ -25,7 +25,7 @@ GOOD_COLUMNS = ["file_name", "line_no"] + [output_name(f) for f, _ in FEED_FIELD
 
 def _known_headers(spark: SparkSession, headers_path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(headers_path).drop("batch_id")
+        return read_committed(spark, headers_path)
     except AnalysisException:
         return None
 
@@ -44,11 +44,11 @@ def start_feed_ingest(spark: SparkSession, source: str, out_root: str, max_files
         parsed = parse_feed(batch, headers=headers)
         parsed.lines.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch_partition(parsed.good, good_path, batch_id)
-            write_batch_partition(parsed.rejected, bad_path, batch_id)
+            write_batch(parsed.good, good_path, batch_id)
+            write_batch(parsed.rejected, bad_path, batch_id)
         finally:
             parsed.lines.unpersist()
-        write_batch_partition(batch_headers, head_path, batch_id)
+        write_batch(batch_headers, head_path, batch_id)
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -57,7 +57,7 @@ def start_feed_ingest(spark: SparkSession, source: str, out_root: str, max_files
 
 def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
     """Good rows written so far: file_name, line_no and the typed fields."""
-    return spark.read.parquet(f"{out_root}/good").select(*GOOD_COLUMNS)
+    return read_committed(spark, f"{out_root}/good").select(*GOOD_COLUMNS)
 
 
 def stream_ingest_contact_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def stream_ingest_contact_feed(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/quarantine").select("file_name", "line_no", "text", "reason")
+    return read_committed(spark, f"{out_root}/quarantine").select("file_name", "line_no", "text", "reason")
 

@@ -3,7 +3,8 @@
 A stateful streaming aggregate without a watermark: late records (loaded long
 after the call) still count, and the state holds one row per (month, outcome),
 so it stays small however many records arrive.  Each micro-batch writes the
-complete current counts to its own folder; the latest folder is the result.
+complete current counts as a committed attempt; the latest committed batch is
+the result.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from propensa.functions.columns import clean, labelled_outcome
 from propensa.sources.tables import read_table, table_path
 from propensa.sources.workspace import fresh_path
-from propensa.streaming.common import read_parquet_stream, run_available, write_batch_partition
+from propensa.streaming.common import read_committed, read_parquet_stream, run_available, write_batch
 
 
 def start_outcome_counts(spark: SparkSession, source: str, schema, out_root: str, max_files: int | None = None,
@@ -25,7 +26,7 @@ def start_outcome_counts(spark: SparkSession, source: str, schema, out_root: str
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, f"{out_root}/counts", batch_id)
+        write_batch(batch, f"{out_root}/counts", batch_id)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{out_root}/_checkpoint"))
@@ -35,9 +36,7 @@ def start_outcome_counts(spark: SparkSession, source: str, schema, out_root: str
 
 def latest_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """The counts published by the latest micro-batch."""
-    allc = spark.read.parquet(f"{out_root}/counts")
-    last = allc.agg(F.max("batch_id").alias("b"))
-    return allc.join(last, allc.batch_id == last.b, "left_semi").select("month", "outcome", "n")
+    return read_committed(spark, f"{out_root}/counts", latest_only=True).select("month", "outcome", "n")
 
 
 def stream_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

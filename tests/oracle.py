@@ -26,11 +26,11 @@ def _norm(v, places: int):
             return (1, "nan")
         if math.isinf(v):
             return (1, "inf" if v > 0 else "-inf")
-        return (1, f"{round(v, places) + 0.0:.12g}")
+        return (1, f"{(0.0 if abs(v) < 1e-9 else v) + 0.0:.10g}")
     if isinstance(v, bool):
         return (1, str(v))
     if isinstance(v, int):
-        return (1, f"{float(v):.12g}")
+        return (1, f"{float(v):.10g}")
     if isinstance(v, datetime.datetime):
         return (1, v.isoformat())
     if isinstance(v, (list, tuple)):

@@ -179,3 +179,14 @@ def test_distinct_counts_small_are_exact(spark):
     big = spark.range(0, 50_000).select((F.col("id") * 7).alias("x"))
     est = profile.approx_distinct_counts(big).first().n_distinct
     assert math.isclose(est, 50_000, rel_tol=0.05)
+
+
+def test_label_index_with_named_positive(spark):
+    from propensa.operators.features import label_index
+
+    df = spark.createDataFrame([("yes",), ("yes",), ("no",)], "y string")
+    named = {r.y: r.label for r in label_index(df, "y", positive="yes", negative="no").collect()}
+    assert named == {"yes": 1.0, "no": 0.0}
+    by_freq = {r.y: r.label for r in label_index(df, "y").collect()}
+    assert by_freq == {"yes": 0.0, "no": 1.0}
+    assert frames.row_count(df).first().n == 3

@@ -42,3 +42,20 @@ def test_job_matches_sql(spark, sf001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_profile_report_sections(spark, sf001):
+    rows = P.profile_contacts(spark, sf001).collect()
+    sections = {r.section for r in rows}
+    assert sections == {"summary", "frequency", "crosstab", "correlation", "histogram", "downsample"}
+    n = spark.read.parquet(f"{sf001}/contacts.parquet").count()
+    freq = {}
+    for r in rows:
+        if r.section == "frequency":
+            freq[r.feature] = freq.get(r.feature, 0) + r.value
+    assert set(freq) == set(P.VALUE_COUNT_COLUMNS) and all(v == n for v in freq.values())
+    assert len([r for r in rows if r.section == "correlation"]) == 28
+    down = {r.item: r.value for r in rows if r.section == "downsample"}
+    minority = {r.outcome: r.n for r in P.outcome_share(spark, sf001).collect()}
+    assert down["yes"] == minority["yes"]
+    assert 0 < down["no"] < minority["no"]

@@ -88,3 +88,18 @@ def test_prospect_stream_equals_batch_scores(spark, sf001):
     assert streamed.count() == prospects.count() == streamed.select("prospect_id").distinct().count()
     batch = modeling.score_new_prospects(spark, sf001)
     assert _multiset(streamed.select(*batch.columns)) == _multiset(batch)
+
+
+def test_replayed_batch_is_read_once(spark):
+    from propensa.streaming.common import read_committed, write_batch
+
+    root = os.path.join(tempfile.mkdtemp(prefix="sink-"), "out")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_batch(first, root, 0)
+    write_batch(first, root, 0)
+    write_batch(spark.createDataFrame([(3, "c")], "k int, v string"), root, 1)
+    # an attempt whose commit record was never written is ignored
+    spark.createDataFrame([(9, "z")], "k int, v string").write.parquet(f"{root}/batch_id=2/attempt=aorphan")
+    got = sorted(tuple(r) for r in read_committed(spark, root).collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c")]
+    assert sorted(tuple(r) for r in read_committed(spark, root, latest_only=True).collect()) == [(3, "c")]
