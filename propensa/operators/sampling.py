@@ -15,6 +15,7 @@ tasks, never in one task.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ from propensa.functions.hashing import poisson_count, uniform
 # Largest number of copies of one row expanded by a single task.
 COPY_CHUNK = 100_000
 
+# Largest Poisson rate drawn from one threshold table; larger rates are split into parts.
+MAX_PART_RATE = 64.0
+
 
 @dataclass(frozen=True)
 class Imbalance:
@@ -118,6 +122,12 @@ def _row_draw(df: DataFrame, salt: str, key: list[str] | None) -> tuple[DataFram
     return expanded, u, ["__copy"]
 
 
+def _key_columns(df: DataFrame, key: list[str] | None) -> list[Column]:
+    if key:
+        return [F.col(k) for k in key]
+    return [F.col(f"`{c}`") for c in df.columns if c != "__copy"] + [F.col("__copy")]
+
+
 def sample_bernoulli(df: DataFrame, fraction: float, seed: int, key: list[str] | None = None,
                      salt: str = "bernoulli") -> DataFrame:
     """Keep each row independently with probability ``fraction``.
@@ -131,9 +141,22 @@ def sample_bernoulli(df: DataFrame, fraction: float, seed: int, key: list[str] |
 
 def sample_with_replacement(df: DataFrame, rate: float, seed: int, key: list[str] | None = None,
                             salt: str = "poisson") -> DataFrame:
-    """Emit each row k times, k ~ Poisson(rate) drawn per row (rate may exceed 1)."""
+    """Emit each row k times, k ~ Poisson(rate) drawn per row (rate may exceed 1).
+
+    Rates above ``MAX_PART_RATE`` are drawn as the sum of independent
+    Poisson(rate / m) parts (exact, as sums of independent Poisson draws are
+    Poisson), so the threshold table stays small for any rate.
+    """
     base, u, extra = _row_draw(df, f"{salt}:{seed}", key)
-    counted = base.withColumn("__k", poisson_count(u, rate)).filter(F.col("__k") > 0)
+    if rate <= MAX_PART_RATE:
+        counted = base.withColumn("__k", poisson_count(u, rate))
+    else:
+        parts = math.ceil(rate / MAX_PART_RATE)
+        keys = _key_columns(base, key)
+        split = base.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        draw = poisson_count(uniform(f"{salt}:{seed}", *keys, F.col("__part")), rate / parts)
+        counted = split.withColumn("__k", draw).drop("__part")
+    counted = counted.filter(F.col("__k") > 0)
     out = counted.withColumn("__rep", F.explode(F.sequence(F.lit(1), F.col("__k"))))
     return out.drop("__k", "__rep", *extra)
 

@@ -167,3 +167,16 @@ def test_campaign_response_rates(spark, sf001, odd_dir):
 def test_segment_response_rates(spark, sf001, odd_dir):
     assert_same(C.segment_response_rates(spark, sf001), C.SEGMENT_RESPONSE_RATES_SQL, sf001)
     assert_same(C.segment_response_rates(spark, odd_dir), C.SEGMENT_RESPONSE_RATES_SQL, odd_dir)
+
+
+def test_large_rate_is_drawn_in_parts(spark):
+    df = spark.range(0, 400).withColumnRenamed("id", "k")
+    out = sampling.sample_with_replacement(df, 150.0, seed=5, key=["k"])
+    n = out.count()
+    assert abs(n - 150.0 * 400) <= 5 * math.sqrt(150.0 * 400)
+    per = [r["count"] for r in out.groupBy("k").count().collect()]
+    mean = sum(per) / 400
+    var = sum((x - mean) ** 2 for x in per) / 399
+    assert abs(var / mean - 1.0) < 0.3
+    again = sampling.sample_with_replacement(df.repartition(3), 150.0, seed=5, key=["k"])
+    assert _multiset(again.groupBy("k").count()) == _multiset(out.groupBy("k").count())
