@@ -190,3 +190,16 @@ def test_label_index_with_named_positive(spark):
     by_freq = {r.y: r.label for r in label_index(df, "y").collect()}
     assert by_freq == {"yes": 0.0, "no": 1.0}
     assert frames.row_count(df).first().n == 3
+
+
+def test_quantiles_agree_between_window_and_ranges(spark, monkeypatch):
+    # made-up values with ties and a long tail
+    rows = [((i * 7919) % 1000 if i % 5 else 3,) for i in range(5000)]
+    df = spark.createDataFrame(rows, "v int")
+    windowed = profile.exact_quantiles(df, ["v"], [0.25, 0.5, 0.75]).first()
+    monkeypatch.setattr(profile, "WINDOW_QUANTILE_VALUES", 10)
+    ranged = profile.exact_quantiles(df, ["v"], [0.25, 0.5, 0.75]).first()
+    values = sorted(r[0] for r in rows)
+    want = [float(values[math.ceil(p * len(values)) - 1]) for p in (0.25, 0.5, 0.75)]
+    assert [windowed.p25, windowed.p50, windowed.p75] == want
+    assert [ranged.p25, ranged.p50, ranged.p75] == want
