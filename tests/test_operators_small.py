@@ -203,3 +203,24 @@ def test_quantiles_agree_between_window_and_ranges(spark, monkeypatch):
     want = [float(values[math.ceil(p * len(values)) - 1]) for p in (0.25, 0.5, 0.75)]
     assert [windowed.p25, windowed.p50, windowed.p75] == want
     assert [ranged.p25, ranged.p50, ranged.p75] == want
+
+
+def test_running_sums_agree_between_window_and_ranges(spark, monkeypatch):
+    from propensa.operators import ordered
+
+    # made-up score table: two groups, distinct scores, many rows
+    rows = [(g, i / 997.0, (i * 31) % 5, (i * 17) % 3) for g in ("a", "b") for i in range(997)]
+    df = spark.createDataFrame(rows, "g string, score double, p long, n long")
+    small = {(r.g, r.score): (r.cum_p, r.cum_n) for r in
+             ordered.running_sums(df, ["g"], "score", ["p", "n"]).collect()}
+    monkeypatch.setattr(ordered, "SMALL_TABLE_ROWS", 10)
+    ranged = {(r.g, r.score): (r.cum_p, r.cum_n) for r in
+              ordered.running_sums(df, ["g"], "score", ["p", "n"]).collect()}
+    assert small == ranged
+    prev_ranged = {(r.g, r.score): r.prev_p for r in
+                   ordered.with_previous(df, ["g"], ["score"], ["p"]).collect()}
+    monkeypatch.setattr(ordered, "SMALL_TABLE_ROWS", 10_000_000)
+    prev_small = {(r.g, r.score): r.prev_p for r in
+                  ordered.with_previous(df, ["g"], ["score"], ["p"]).collect()}
+    assert prev_small == prev_ranged
+    assert prev_small[("a", 0.0)] is None
