@@ -95,7 +95,11 @@ def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     shuffle, so re-delivered copies and a key holding a large share of rows
     collapse early, and no task ever sorts a whole key group.  Rows with equal
     key and version must be identical (copies), so which copy wins is irrelevant.
+    The key column is the grouping column itself, so the result is known to be
+    hash-partitioned by it and later joins or writes keyed by it need no
+    further shuffle.
     """
-    cols = df.columns
-    packed = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col(version))
-    return df.groupBy(key).agg(packed.alias("__row")).select("__row.*")
+    others = [c for c in df.columns if c != key]
+    packed = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(version))
+    out = df.groupBy(key).agg(packed.alias("__row")).select(key, "__row.*")
+    return out.select(*[F.col(f"`{c}`") for c in df.columns])

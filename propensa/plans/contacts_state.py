@@ -16,12 +16,15 @@ from propensa.sources.tables import read_table
 from propensa.sources.workspace import fresh_path
 
 
-def write_keyed(df: DataFrame, path: str, key: str) -> None:
+def write_keyed(df: DataFrame, path: str, key: str, clustered: bool = False) -> None:
     """Write ``df`` to a new folder ``path`` clustered by ``key``: rows of one key share
     a file and files are sorted by key, so readers filtering or joining on the key
-    prune row groups.  Writing the same rows again gives the same table."""
-    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    df.repartition(int(n), key).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    prune row groups.  ``clustered`` says the rows already come partitioned by
+    the key (for example from a grouped aggregate), which saves a shuffle.
+    Writing the same rows again gives the same table."""
+    if not clustered:
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    df.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
 
 
 def contacts_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def contacts_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cur = current_contacts(contacts(spark, tables_dir))
     path = fresh_path(spark, "tables", "contacts_current")
-    write_keyed(cur, path, "contact_id")
+    write_keyed(cur, path, "contact_id", clustered=True)
     return spark.read.parquet(path)
 
 
