@@ -2,8 +2,9 @@
 
 Lines of delivered files arrive as Parquet files in a landing folder.  Each
 micro-batch is parsed by the batch parser with the headers of its own files
-plus the headers of files seen in earlier batches (kept in a small table), so
-a file's data lines may arrive after its header.  Good rows and quarantined
+plus the headers of earlier batches for the files it contains (kept in a small
+table, read with a semi-join on the batch's file names), so a file's data
+lines may arrive after its header.  Good rows and quarantined
 lines are written per batch; the final table equals the batch ingest.
 """
 
@@ -40,6 +41,9 @@ def start_feed_ingest(spark: SparkSession, source: str, out_root: str, max_files
     def process(batch: DataFrame, batch_id: int) -> None:
         batch_headers = feed_headers(feed_lines(batch))
         known = _known_headers(batch.sparkSession, head_path)
+        if known is not None:
+            files = batch.select("file_name").distinct()
+            known = known.join(files, "file_name", "left_semi")
         headers = batch_headers if known is None else batch_headers.unionByName(known).dropDuplicates(["file_name"])
         parsed = parse_feed(batch, headers=headers)
         parsed.lines.persist(StorageLevel.MEMORY_AND_DISK)
