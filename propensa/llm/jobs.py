@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensa.llm.recompression import remove_repeated_words
 from propensa.llm.suffix_dedup import remove_repeats
 from propensa.sources.tables import read_table
 
@@ -15,3 +16,9 @@ def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without 35-word windows that occur more than once: sizes and digest of what is left."""
+    out = remove_repeated_words(read_table(spark, tables_dir, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

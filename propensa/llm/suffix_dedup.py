@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensa.llm.text_rows import SLICE_BYTES, byte_lengths, keyed_texts, saved, slices, text_bytes
-from propensa.llm.window_runs import RUN_COLUMNS, covered, grams, leftmost_smallest, marked_runs, runs_of, stir
+from propensa.llm.window_runs import RUN_COLUMNS, covered, grams, leftmost_smallest, listed, marked_runs, run_rows, runs_of, stir
 
 WIDTH = 100
 
@@ -86,23 +86,13 @@ def _runs(batches: Iterator[pa.RecordBatch], width: int, block_bytes: int) -> It
             # windows that lie inside different documents never pick the same place
             first, n, span = runs_of(picked, identity[inside])
             at, owner = at[inside[first]], owner[inside[first]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[owner]), pa.array(at - offsets[owner]), pa.array(n.astype(np.int32)),
-                 pa.array(symbols[picked[first]].view(np.int64)), pa.array(span)],
-                ["row_key", "pos", "n", "bucket", "span"])
-
-
-def _listed(column: pa.Array, *names: str) -> tuple[np.ndarray, ...]:
-    """Row of each element of a column of lists of structs, and the elements' fields."""
-    rows = np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy())
-    items = column.flatten()
-    return rows, *(items.field(items.type.get_field_index(x)).to_numpy() for x in names)
+            yield run_rows(keys[owner], at - offsets[owner], n, symbols[picked[first]].view(np.int64), span)
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The bytes that the windows of each open run cover."""
     for part in slices(batches):
-        rows, pos, n, bucket = _listed(part.column("runs"), "pos", "n", "bucket")
+        rows, pos, n, bucket = listed(part.column("runs"), "pos", "n", "bucket")
         data, offsets = text_bytes(part.column("text"))
         lengths = n.astype(np.int64) + width - 1
         ends = np.cumsum(lengths)
@@ -166,7 +156,7 @@ def _refined(batches: Iterator[pa.RecordBatch], width: int, block_bytes: int) ->
 def _without(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for part in slices(batches, max_bytes=8 * SLICE_BYTES):
-        rows, pos, n = _listed(part.column("runs"), "pos", "n")
+        rows, pos, n = listed(part.column("runs"), "pos", "n")
         data, offsets = text_bytes(part.column("text"))
         start = offsets[rows] + pos
         gone = covered(len(data), start, start + n + width - 1)

@@ -5,7 +5,12 @@ the window's own content, so equal windows pick equal symbols.  Neighbouring
 windows mostly pick the same one; such a *run* of windows is one row:
 
 * ``bucket``: the symbol picked, ``span``: fingerprint of all that the run covers,
-* ``row_key``, ``pos``, ``n``: document, start of the first window, number of windows.
+* ``row_key``, ``pos``, ``n``: document, start of the first window, number of windows,
+* ``before``, ``after``: an equal run was found before or after it in the same batch.
+
+A very common line would send many equal runs to one bucket.  So of the equal
+runs of a batch only the first goes there; the others are known to repeat and
+get a bucket of their own.
 
 Runs are compared inside their bucket.  Runs with equal spans hold equal
 windows throughout.  Only the first run of each distinct span in a bucket with
@@ -15,10 +20,11 @@ several spans stays open: its windows are compared one by one by the caller.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RUN_COLUMNS = "row_key long, pos long, n int, bucket long, span long"
+RUN_COLUMNS = "row_key long, pos long, n int, bucket long, span long, before boolean, after boolean"
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd multipliers that spread bits
 _STIR = np.uint64(0xD6E8FEB86659FD93)
@@ -65,6 +71,21 @@ def runs_of(picked: np.ndarray, identity: np.ndarray) -> tuple[np.ndarray, ...]:
     return first, n, span.view(np.int64)
 
 
+def run_rows(keys: np.ndarray, pos: np.ndarray, n: np.ndarray, bucket: np.ndarray,
+             span: np.ndarray) -> pa.RecordBatch:
+    """Rows of a batch of runs, equal ones parted after the first in document order."""
+    order = np.lexsort((pos, keys, bucket, span))
+    same = np.zeros(len(order) + 1, bool)
+    same[1:-1] = (span[order[1:]] == span[order[:-1]]) & (bucket[order[1:]] == bucket[order[:-1]])
+    before, after = np.empty(len(order), bool), np.empty(len(order), bool)
+    before[order], after[order] = same[:-1], same[1:]
+    own = joined(keys.astype(np.int64).view(np.uint64), pos.astype(np.uint64)).view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys), pa.array(pos), pa.array(n.astype(np.int32)), pa.array(np.where(before, own, bucket)),
+         pa.array(span), pa.array(before), pa.array(after)],
+        ["row_key", "pos", "n", "bucket", "span", "before", "after"])
+
+
 def marked_runs(runs: DataFrame) -> DataFrame:
     """Runs that repeat or may repeat: ``earlier`` and ``elsewhere`` say whether the same span
     occurs before or anywhere else, ``open`` whether windows must be compared one by one.
@@ -76,14 +97,15 @@ def marked_runs(runs: DataFrame) -> DataFrame:
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seen = runs.select(
         "*",
-        F.coalesce(F.lag("span").over(order) == F.col("span"), F.lit(False)).alias("earlier"),
-        F.coalesce(F.lead("span").over(order) == F.col("span"), F.lit(False)).alias("later"),
+        F.coalesce(F.lag("span").over(order) == F.col("span"), F.lit(False)).alias("previous"),
+        F.coalesce(F.lead("span").over(order) == F.col("span"), F.lit(False)).alias("next"),
         (F.first("span").over(whole) != F.last("span").over(whole)).alias("several"),
     )
     return seen.select(
-        "row_key", "pos", "n", "bucket", "span", "earlier",
-        (F.col("earlier") | F.col("later")).alias("elsewhere"),
-        (~F.col("earlier") & F.col("several")).alias("open"),
+        "row_key", "pos", "n", "bucket",
+        (F.col("before") | F.col("previous")).alias("earlier"),
+        (F.col("before") | F.col("after") | F.col("previous") | F.col("next")).alias("elsewhere"),
+        (~F.col("previous") & F.col("several")).alias("open"),
     ).filter("elsewhere OR open")
 
 
@@ -113,3 +135,10 @@ def covered(n_items: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``n_items`` lie in any of the half-open ranges."""
     edge = np.bincount(starts, minlength=n_items + 1) - np.bincount(ends, minlength=n_items + 1)
     return np.cumsum(edge[:n_items]) > 0
+
+
+def listed(column: pa.Array, *names: str) -> tuple[np.ndarray, ...]:
+    """Row of each element of a column of lists of structs, and the elements' fields."""
+    rows = np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy())
+    items = column.flatten()
+    return rows, *(items.field(items.type.get_field_index(x)).to_numpy() for x in names)
