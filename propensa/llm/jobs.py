@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensa.llm import secrets
 from propensa.llm.recompression import remove_repeated_words
 from propensa.llm.suffix_dedup import remove_repeats
 from propensa.sources.tables import read_table
@@ -22,3 +23,14 @@ def repeated_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without 35-word windows that occur more than once: sizes and digest of what is left."""
     out = remove_repeated_words(read_table(spark, tables_dir, "documents"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds credentials: counts by kind, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = docs.withColumn("base", secrets.base_spans(F.col("text")))
+    found = found.withColumn("more", secrets.random_spans(F.col("text"), F.col("base")))
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(p.kind) for p in secrets.BASE_PATTERNS],
+                        F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
+                        secrets.written(F.array_sort(F.concat("base", "more"))).alias("spans"))
