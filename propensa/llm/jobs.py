@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from propensa.llm import secrets
 from propensa.llm.recompression import remove_repeated_words
 from propensa.llm.suffix_dedup import remove_repeats
+from propensa.llm.weighted_sampling import edited_fingerprints
 from propensa.sources.tables import read_table
 
 
@@ -34,3 +35,10 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(p.kind) for p in secrets.BASE_PATTERNS],
                         F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
                         secrets.written(F.array_sort(F.concat("base", "more"))).alias("spans"))
+
+
+def fingerprints_compared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document, and how like it is to an edited version and to the next document."""
+    out = edited_fingerprints(read_table(spark, tables_dir, "documents"))
+    return out.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                      "edited_fingerprint", "near_edited", "near_next")

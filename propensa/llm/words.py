@@ -15,10 +15,11 @@ class Words:
     """Words (stretches without ASCII white space) of texts that lie one after the other.
 
     ``start`` and ``end`` are places in ``data``, ``code`` identifies a word by
-    its bytes, ``bounds`` says at which word each text starts.
+    its bytes, ``bounds`` says at which word each text starts.  Words of more
+    than ``longest`` bytes, if that is set, are cut into pieces of that length.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, longest: int = 0) -> None:
         gap = (data == 32) | ((data >= 9) & (data <= 13))
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
@@ -27,6 +28,11 @@ class Words:
         begins[1:] &= gap[:-1] | edge[1:-1]
         stops = word.copy()
         stops[:-1] &= gap[1:] | edge[1:-1]
+        if longest:
+            first = np.flatnonzero(begins)
+            place = np.arange(len(data)) - np.repeat(np.append(0, first), np.diff(np.concatenate([[0], first, [len(data)]])))
+            begins |= word & (place % longest == 0)
+            stops[:-1] |= begins[1:] & word[:-1]
         self.start = np.flatnonzero(begins)
         self.end = np.flatnonzero(stops) + 1
         self.bounds = np.searchsorted(self.start, offsets)
