@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.llm import secrets
 from propensa.llm.recompression import remove_repeated_words
 from propensa.llm.suffix_dedup import remove_repeats
+from propensa.llm.token_files import read_token_files, write_token_files
 from propensa.llm.weighted_sampling import edited_fingerprints
 from propensa.sources.tables import read_table
 
@@ -42,3 +45,11 @@ def fingerprints_compared(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = edited_fingerprints(read_table(spark, tables_dir, "documents"))
     return out.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
                       "edited_fingerprint", "near_edited", "near_next")
+
+
+def token_files_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of all documents written to compact files and read back: place, number and checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = write_token_files(read_table(spark, tables_dir, "documents"), tokenizer, end_id=2)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
