@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.llm import secrets
+from propensa.llm.quality import fit_quality
 from propensa.llm.recompression import remove_repeated_words
 from propensa.llm.suffix_dedup import remove_repeats
 from propensa.llm.token_files import read_token_files, write_token_files
@@ -53,3 +54,16 @@ def token_files_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = write_token_files(read_table(spark, tables_dir, "documents"), tokenizer, end_id=2)
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+# Documents score well enough from here on.
+GOOD = 0.7
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document, by a classifier that never saw the labels of a quarter of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = fit_quality(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.column()(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
