@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.llm import secrets
+from propensa.llm.hilbert_search import nearest
+from propensa.llm.mixing import mixed
+from propensa.llm.piece_lattice import decode_pieces, encode_pieces
 from propensa.llm.quality import fit_quality
 from propensa.llm.recompression import remove_repeated_words
 from propensa.llm.suffix_dedup import remove_repeats
@@ -67,3 +70,22 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_quality(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.column()(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def sources_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents of a training mix in which small sources are repeated, with their place in it."""
+    out = mixed(read_table(spark, tables_dir, "documents"))
+    return out.select("row.doc_id", "row.source", "pass", "place")
+
+
+def pieces_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subword pieces of each document and the scores of its best segmentations, with the decoded text's digest."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    out = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents"), model), model)
+    return out.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+                      "scores", F.sha2("text", 256).alias("text_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -50,7 +50,9 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
-_encoder = lru_cache(maxsize=2)(WordEncoder)
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: str | None = None) -> str:
