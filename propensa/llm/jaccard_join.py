@@ -6,24 +6,29 @@ segments, their number set by the band of sizes that the larger set falls in.
 By the pigeonhole principle similar sets agree in a whole segment, so only sets
 with an equal segment are compared.
 
-Segments are chosen by cost.  Those that hold nothing but very common shingles,
-or nothing, would bring together unrelated sets.  A set leaves them out if it
-has more than D others; then every partner meets it in one of those.  A set that
-has too few indexes, besides, segments of twice the length with their
-one-deletion neighbourhoods: of half as many segments, one differs by one
-shingle at most.
+Segments are chosen by cost.  Empty ones would bring together unrelated sets.  A
+set leaves them out if it has more than D others; then every partner meets it in
+one of those.  A set that has too few indexes, besides, segments of twice the
+length with their one-deletion neighbourhoods: of half as many segments, one
+differs by one shingle at most.
+
+Sets that meet are compared by a sketch, the parity of their shingles in each of
+512 cells.  Two sets differ in at least as many shingles as their sketches do in
+bits, so it rules out pairs but never a link.  What is left is verified exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensa.llm.text_rows import SLICE_BYTES, keyed_texts, saved, slices, text_bytes
+from propensa.llm.components import components
+from propensa.llm.text_rows import keyed_texts, saved, slices, text_bytes
 from propensa.llm.window_runs import grams, joined, stir
 from propensa.llm.words import Words
 
@@ -33,6 +38,11 @@ PERCENT = 75
 # Lower ends of the bands of set sizes; each is at most 16/9 of the one before or so.
 BAND_GROWTH = 16 / 9
 
+CELLS = 512  # of a sketch
+
+# Ids that may be sent to every task; more are joined by a shuffle.
+SMALL_SIDE = 1_000_000
+
 
 def _lower(data: np.ndarray) -> np.ndarray:
     return data + (((data >= 65) & (data <= 90)) * np.uint8(32))
@@ -78,22 +88,18 @@ def bands(largest: int) -> np.ndarray:
     return np.array(lows)
 
 
-def signatures(sets: ShingleSets, chosen: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the ``chosen`` texts' sets, and the text of each.
-
-    ``common`` lists very frequent shingles, ascending; it affects the cost only.
-    """
+def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of each text's set, and the text of each signature."""
     lows = bands(int(sets.size.max(initial=1)))
     differ = lambda total: (100 - percent) * total // (100 + percent)
     own = np.searchsorted(lows, sets.size, side="right") - 1
     out, texts = [], []
-    frequent = np.isin(sets.code, common) if len(common) else np.zeros(len(sets.code), bool)
     mark = stir(sets.code + np.uint64(7))
     for up in (0, 1):  # a set also meets larger ones of the next band
         band = own + up
         largest = lows[np.minimum(band + 1, len(lows) - 1)] - 1
         partner = np.minimum(largest, 100 * sets.size // percent)
-        take = chosen & (sets.size > 0) & (partner >= lows[np.minimum(band, len(lows) - 1)])
+        take = (sets.size > 0) & (partner >= lows[np.minimum(band, len(lows) - 1)])
         allowed = differ(sets.size + partner)
         most = differ(2 * largest)
         exact = most + 2 + most // 8
@@ -113,8 +119,115 @@ def signatures(sets: ShingleSets, chosen: np.ndarray, percent: int, common: np.n
                 out += [joined(held, place), joined(held[slot] - code, place[slot])]
                 texts += [owner, text]
             else:
-                rare = np.bincount(slot[~frequent[item]], minlength=base[-1]) > 0
+                rare = np.bincount(slot, minlength=base[-1]) > 0
                 few = take & (np.bincount(owner[rare], minlength=len(take)) <= allowed)
                 out.append(joined(held, place)[rare])
                 texts.append(owner[rare])
     return np.concatenate(out), np.concatenate(texts)
+
+
+def _of_sets(texts: DataFrame, rows, length: int, schema: str) -> DataFrame:
+    """``rows(keys, sets)`` for the shingle sets of each slice of ``texts``."""
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield rows(part.column("row_key").to_numpy(), ShingleSets(part.column("text"), length))
+
+    return texts.select("row_key", "text").mapInArrow(made, schema)
+
+
+def _sketches(keys: np.ndarray, sets: ShingleSets) -> pa.RecordBatch:
+    cell = (stir(sets.code + np.uint64(3)) >> np.uint64(55)).view(np.int64)
+    odd = (np.bincount(sets.text * CELLS + cell, minlength=len(keys) * CELLS) & 1).astype(np.uint8)
+    words = np.packbits(odd).view(np.int64)
+    cuts = np.arange(len(keys) + 1, dtype=np.int32) * (CELLS // 64)
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets.size), pa.array(sets.name),
+                                       pa.ListArray.from_arrays(pa.array(cuts), pa.array(words))], ["row_key", "size", "name", "bits"])
+
+
+def _codes(keys: np.ndarray, sets: ShingleSets) -> pa.RecordBatch:
+    cuts = (8 * sets.bounds).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.Array.from_buffers(
+        pa.binary(), len(keys), [None, pa.py_buffer(cuts), pa.py_buffer(sets.code)])], ["row_key", "codes"])
+
+
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = []
+        for a, b in zip(batch.column("a_codes"), batch.column("b_codes"), strict=True):
+            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            at = np.minimum(np.searchsorted(b, a), max(len(b) - 1, 0))
+            both = int((b[at] == a).sum())
+            keep.append(100 * both >= percent * (len(a) + len(b) - both))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE_WORDS) -> DataFrame:
+    """``row_key``, ``doc_id``, ``size`` of the shingle set, and ``root``: the smallest key among the
+    documents that a document is connected with by links, itself included.
+
+    Two documents link if their sets of ``length``-word shingles have a Jaccard
+    similarity of ``percent`` or more.  A-Z count as lower case; a shorter text
+    is one shingle.  Documents without words, or with a null text, have an empty
+    set and no links.  Rows that repeat a ``doc_id`` or have none stay documents
+    of their own; keys are in the order of (doc_id, text).
+    """
+    texts = keyed_texts(docs)
+    sketches = saved(_of_sets(texts, _sketches, length, "row_key long, size long, name long, bits array<long>"), "sketches")
+    # equal sets need no search: the first one stands for all
+    sets = sketches.filter("size > 0").groupBy("name", "size").agg(F.min("row_key").alias("first"))
+    copies = sketches.select("row_key", "name", "size").join(sets, ["name", "size"]).filter("row_key <> first").select(
+        F.col("row_key").alias("a"), F.col("first").alias("b"))
+
+    def signed(keys: np.ndarray, sets: ShingleSets) -> pa.RecordBatch:
+        signature, text = signatures(sets, percent)
+        first = np.unique(sets.name, return_index=True)[1]  # of equal sets in a slice one is enough
+        use = np.isin(text, first)
+        # 48 bits tell signatures apart well enough and take less room
+        return pa.RecordBatch.from_arrays([pa.array((signature[use] >> np.uint64(16)).view(np.int64)),
+                                           pa.array(sets.name[text[use]])], ["signature", "name"])
+
+    order = Window.partitionBy("signature").orderBy("name")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = _of_sets(texts, signed, length, "signature long, name long").select(
+        "signature", "name", F.first("name").over(whole).alias("head"), F.last("name").over(whole).alias("tail"),
+        F.lag("name").over(order).alias("previous"))
+    met = saved(met.filter("head <> tail AND (previous IS NULL OR previous <> name)").select("signature", "name", "head"), "met")
+
+    one = sketches.filter("size > 0").dropDuplicates(["name"]).select("name", "row_key", "size", "bits")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """The pairs of names ``a`` < ``b`` that link."""
+        side = lambda x: one.select(*[F.col(c).alias(f"{x}_{c}" if c != "name" else x) for c in one.columns])
+        apart = reduce(Column.__add__, [F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(CELLS // 64)])
+        total = F.col("a_size") + F.col("b_size")
+        allowed = F.floor((100 - percent) * total / (100 + percent))
+        close = saved(pairs.join(side("a"), "a").filter("a_size > 0").join(side("b"), "b").filter(
+            (F.abs(F.col("a_size") - F.col("b_size")) <= allowed) & (apart <= allowed)).select("a", "b", "a_row_key", "b_row_key"), "close")
+        wanted = close.select(F.explode(F.array("a_row_key", "b_row_key")).alias("row_key")).distinct()
+        few = wanted.count() <= SMALL_SIDE
+        needed = texts.join(F.broadcast(wanted) if few else wanted, "row_key", "left_semi")
+        codes = saved(_of_sets(needed, _codes, length, "row_key long, codes binary"), "codes")
+        left = codes.select(F.col("row_key").alias("a_row_key"), F.col("codes").alias("a_codes"))
+        right = codes.select(F.col("row_key").alias("b_row_key"), F.col("codes").alias("b_codes"))
+        return close.join(left, "a_row_key").join(right, "b_row_key").select("a", "b", "a_codes", "b_codes").mapInArrow(
+            lambda batches: _linked(batches, percent), "a long, b long")
+
+    # a first round against one set of each group joins most of what belongs together ...
+    first = saved(links(met.filter("name <> head").select(F.col("head").alias("a"), F.col("name").alias("b")).distinct()), "first_links")
+    roots = components(first)
+    part = met.select("signature", "name").join(roots.withColumnsRenamed({"node": "name"}), "name", "left").select(
+        "signature", "name", F.coalesce("root", "name").alias("root"))
+    mixed = part.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    part = part.join(mixed.select("signature"), "signature", "left_semi")
+    # ... so that only pairs between different components are left for the second
+    other = part.withColumnsRenamed({"name": "b", "root": "b_root"})
+    rest = part.withColumnsRenamed({"name": "a"}).join(other, "signature").filter("a < b AND root <> b_root").select("a", "b").distinct()
+    found = first.unionByName(links(rest))
+
+    keys = one.select("name", "row_key")
+    named = found.join(keys.withColumnsRenamed({"name": "a", "row_key": "x"}), "a").join(
+        keys.withColumnsRenamed({"name": "b", "row_key": "y"}), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    final = components(named.unionByName(copies))
+    return sketches.select("row_key", "size").join(final.withColumnRenamed("node", "row_key"), "row_key", "left").join(
+        texts.select("row_key", "doc_id"), "row_key").select("row_key", "doc_id", "size", F.coalesce("root", "row_key").alias("root"))

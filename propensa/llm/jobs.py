@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from propensa.llm import secrets
 from propensa.llm.hilbert_search import nearest
+from propensa.llm.jaccard_join import similar_documents
 from propensa.llm.mixing import mixed
 from propensa.llm.piece_lattice import decode_pieces, encode_pieces
 from propensa.llm.quality import fit_quality
@@ -89,3 +90,11 @@ def pieces_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth one."""
     return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of shingles of each document, and the group of near copies that it belongs to."""
+    found = similar_documents(read_table(spark, tables_dir, "documents"))
+    # keys are ids where those are unique; elsewhere the group is named by its first row's id
+    ids = found.select(F.col("row_key").alias("root"), F.col("doc_id").alias("component_id"))
+    return found.join(ids, "root").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
