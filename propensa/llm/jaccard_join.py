@@ -231,3 +231,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHI
     final = components(named.unionByName(copies))
     return sketches.select("row_key", "size").join(final.withColumnRenamed("node", "row_key"), "row_key", "left").join(
         texts.select("row_key", "doc_id"), "row_key").select("row_key", "doc_id", "size", F.coalesce("root", "row_key").alias("root"))
+
+
+def one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with only the first document of each group of near copies."""
+    keyed = keyed_texts(docs, whole=True)
+    found = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), percent)
+    return keyed.join(found.filter("row_key = root").select("row_key"), "row_key", "left_semi").select("row.*")

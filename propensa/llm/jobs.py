@@ -12,7 +12,7 @@ from propensa.llm.hilbert_search import nearest
 from propensa.llm.jaccard_join import similar_documents
 from propensa.llm.mixing import mixed
 from propensa.llm.piece_lattice import decode_pieces, encode_pieces
-from propensa.llm.quality import fit_quality
+from propensa.llm.quality import GOOD, fit_quality
 from propensa.llm.recompression import remove_repeated_words
 from propensa.llm.suffix_dedup import remove_repeats
 from propensa.llm.token_files import read_token_files, write_token_files
@@ -60,10 +60,6 @@ def token_files_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
-# Documents score well enough from here on.
-GOOD = 0.7
-
-
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of each document, by a classifier that never saw the labels of a quarter of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

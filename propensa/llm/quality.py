@@ -26,6 +26,7 @@ FIT_ROWS = 40_000
 FEATURES = 256
 KERNEL_WIDTH = 6.0
 RIDGE = 1e-3
+GOOD = 0.7  # documents score well enough from here on
 CALIBRATION_SHARE = 4  # one labelled row in so many only calibrates
 
 _KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"|", b"#$%&*+<=>@\\^_`{}~/", b"'\"()[]-", b"\n",

@@ -22,20 +22,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame, whole: bool = False) -> DataFrame:
     """``row_key`` (unique, in document order), ``doc_id`` and ``text`` (null: empty) of ``docs``.
 
-    Other columns are left out, so their names cannot clash.  The key is
-    ``doc_id`` itself where that is unique and never null.  Otherwise rows are
-    put in the order (doc_id with nulls first, text) and numbered; each stays a
-    document of its own.
+    Other columns are left out, so their names cannot clash; with ``whole``
+    they are all kept inside a column ``row``.  The key is ``doc_id`` itself
+    where that is unique and never null.  Otherwise rows are put in the order
+    (doc_id with nulls first, text) and numbered; each stays a document of its
+    own.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    unclear = texts.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL")
+    row = [F.struct("*").alias("row")] if whole else []
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *row)
+    unclear = docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL")
     if unclear.isEmpty():
-        return texts.select(F.col("doc_id").cast("long").alias("row_key"), "doc_id", "text")
+        return texts.withColumn("row_key", F.col("doc_id").cast("long"))
     ordered = texts.orderBy("doc_id", "text").withColumn("row_key", F.monotonically_increasing_id())
-    return saved(ordered.select("row_key", "doc_id", "text"), "keyed_texts")
+    return saved(ordered, "keyed_texts")
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
