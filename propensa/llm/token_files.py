@@ -11,6 +11,7 @@ Each block is decoded on its own.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,6 +33,8 @@ class WordEncoder:
     """Ids of texts for tokenizers that drop white space, so that a word's ids don't depend on its neighbours."""
 
     def __init__(self, path: str) -> None:
+        # Spark already runs a task on every core; the tokenizer's own threads would only compete
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
