@@ -185,14 +185,19 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHI
         use = np.isin(text, first)
         # 48 bits tell signatures apart well enough and take less room
         return pa.RecordBatch.from_arrays([pa.array((signature[use] >> np.uint64(16)).view(np.int64)),
-                                           pa.array(sets.name[text[use]])], ["signature", "name"])
+                                           pa.array(sets.name[text[use]]), pa.array(sets.size[text[use]].astype(np.int32))],
+                                          ["signature", "name", "size"])
 
     order = Window.partitionBy("signature").orderBy("name")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    met = _of_sets(texts, signed, length, "signature long, name long").select(
-        "signature", "name", F.first("name").over(whole).alias("head"), F.last("name").over(whole).alias("tail"),
+    met = _of_sets(texts, signed, length, "signature long, name long, size int").select(
+        "signature", "name", "size", F.first("size").over(whole).alias("head_size"), F.first("name").over(whole).alias("head"), F.last("name").over(whole).alias("tail"),
         F.lag("name").over(order).alias("previous"))
-    met = saved(met.filter("head <> tail AND (previous IS NULL OR previous <> name)").select("signature", "name", "head"), "met")
+    met = saved(met.filter("head <> tail AND (previous IS NULL OR previous <> name)").select("signature", "name", "size", "head", "head_size"), "met")
+
+    def near(a: str, b: str) -> Column:
+        """Similar sets have similar sizes."""
+        return percent * F.greatest(a, b) <= 100 * F.least(a, b)
 
     one = sketches.filter("size > 0").dropDuplicates(["name"]).select("name", "row_key", "size", "bits")
 
@@ -214,15 +219,16 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHI
             lambda batches: _linked(batches, percent), "a long, b long")
 
     # a first round against one set of each group joins most of what belongs together ...
-    first = saved(links(met.filter("name <> head").select(F.col("head").alias("a"), F.col("name").alias("b")).distinct()), "first_links")
+    first = saved(links(met.filter((F.col("name") != F.col("head")) & near("size", "head_size")).select(F.col("head").alias("a"), F.col("name").alias("b")).distinct()), "first_links")
     roots = components(first)
-    part = met.select("signature", "name").join(roots.withColumnsRenamed({"node": "name"}), "name", "left").select(
-        "signature", "name", F.coalesce("root", "name").alias("root"))
+    part = met.select("signature", "name", "size").join(roots.withColumnsRenamed({"node": "name"}), "name", "left").select(
+        "signature", "name", "size", F.coalesce("root", "name").alias("root"))
     mixed = part.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
     part = part.join(mixed.select("signature"), "signature", "left_semi")
     # ... so that only pairs between different components are left for the second
-    other = part.withColumnsRenamed({"name": "b", "root": "b_root"})
-    rest = part.withColumnsRenamed({"name": "a"}).join(other, "signature").filter("a < b AND root <> b_root").select("a", "b").distinct()
+    other = part.withColumnsRenamed({"name": "b", "root": "b_root", "size": "b_size"})
+    rest = part.withColumnsRenamed({"name": "a"}).join(other, "signature").filter(
+        (F.col("a") < F.col("b")) & (F.col("root") != F.col("b_root")) & near("size", "b_size")).select("a", "b").distinct()
     found = first.unionByName(links(rest))
 
     keys = one.select("name", "row_key")

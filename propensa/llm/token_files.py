@@ -43,7 +43,7 @@ class WordEncoder:
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words) - self.known.keys())
+        new = [w for w in set(words) if w not in self.known]
         if new:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known = {"": b""}
