@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensa.operators.joins import bounded_side
 from propensa.operators.ordered import running_sums, with_previous
 
 
@@ -73,14 +72,16 @@ def accuracy(df: DataFrame, group: list[str], label: str = "label", prediction:
 
 
 def score_counts(df: DataFrame, group: list[str], score: Column, label: Column) -> DataFrame:
-    """Positives ``p`` and negatives ``n`` per group and distinct score (NULL scores dropped)."""
+    """Positives ``p`` and negatives ``n`` per group and distinct score.
+
+    NULL scores count as neither, but their row keeps a group that has no others.
+    """
     return (
         df.select(*group, score.alias("score"), label.alias("__label"))
-        .filter(F.col("score").isNotNull())
         .groupBy(*group, "score")
         .agg(
-            F.count_if(F.col("__label") == 1).alias("p"),
-            F.count_if(F.col("__label") != 1).alias("n"),
+            F.count_if(F.col("score").isNotNull() & (F.col("__label") == 1)).alias("p"),
+            F.count_if(F.col("score").isNotNull() & (F.col("__label") != 1)).alias("n"),
         )
     )
 
@@ -98,8 +99,8 @@ def roc_curve(df: DataFrame, group: list[str], score: Column, label: Column) ->
     counts = score_counts(df, group, score, label)
     totals = _class_totals(counts, group)
     cum = running_sums(counts, group, "score", ["p", "n"], descending=True)
-    cum = cum.join(bounded_side(totals), group, "inner")
-    points = cum.select(
+    cum = cum.join(totals, group, "inner")
+    points = cum.filter(F.col("score").isNotNull()).select(
         *group,
         F.col("score").alias("threshold"),
         F.try_divide(F.col("cum_n").cast("double"), F.col("__neg").cast("double")).alias("fpr"),
@@ -162,11 +163,10 @@ def roc_auc_binned(df: DataFrame, group: list[str], score: Column, label: Column
     probs = [i / num_bins for i in range(1, num_bins)]
     bounds = (
         df.select(*group, score.alias("score"))
-        .filter(F.col("score").isNotNull())
         .groupBy(*group)
         .agg(F.array_distinct(F.percentile_approx("score", probs, 20 * num_bins)).alias("__b"))
     )
-    binned = counts.join(bounded_side(bounds, 1_000), group, "inner")
+    binned = counts.join(bounds, group, "inner")
     binned = binned.withColumn("score", F.size(F.filter("__b", lambda b: b < F.col("score"))).cast("double"))
     binned = binned.groupBy(*group, "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
     return _auc_from_counts(binned, group, n_ranges=4)

@@ -131,12 +131,6 @@ def fit_feature_chain(rows: DataFrame, categorical: list[str], numeric: list[str
     return FeatureChain(model=PipelineModel(stages=stages), categorical=list(categorical), numeric=list(numeric))
 
 
-def chain_from_model(model: PipelineModel, categorical: list[str], numeric: list[str]) -> FeatureChain:
-    """Wrap the encoding stages of a loaded pipeline (all stages before a final classifier)."""
-    n = (4 if categorical else 0) + 2
-    return FeatureChain(model=PipelineModel(stages=model.stages[:n]), categorical=categorical, numeric=numeric)
-
-
 def label_index(df: DataFrame, col: str, positive: str | None = None, negative: str | None = None,
                 out: str = "label") -> DataFrame:
     """Outcome text to a double label.

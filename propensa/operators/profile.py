@@ -9,7 +9,7 @@ anything is shuffled, and only aggregated rows reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,32 +141,21 @@ def describe_categorical(df: DataFrame, cols: list[str]) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 
 
-# Distinct values (over all columns) up to which exact quantiles use one window per column.
-WINDOW_QUANTILE_VALUES = 1_000_000
-
-
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
     """Exact discrete quantiles: per column, the smallest stored value v with
     at least ``p * count`` values <= v.  Returns feature plus one column per p.
 
-    Values are first counted per distinct value (a partial aggregate).  When
-    that table is small the cumulative counts come from one window per column;
-    beyond ``WINDOW_QUANTILE_VALUES`` distinct values they come from
-    range-bucketed running sums, so no column is ever ordered in one task.
+    Values are first counted per distinct value (a partial aggregate).  The
+    cumulative counts are range-bucketed running sums, so no column is ever
+    ordered in one task.
     """
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols]))
     ).filter(F.col("v").isNotNull())
     vc = long.groupBy("feature", "v").agg(F.count(F.lit(1)).alias("k"))
-    small = vc.limit(WINDOW_QUANTILE_VALUES + 1).count() <= WINDOW_QUANTILE_VALUES
-    if small:
-        w = Window.partitionBy("feature").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cum = vc.withColumn("cum_k", F.sum("k").over(w)).withColumn(
-            "__total", F.sum("k").over(Window.partitionBy("feature")))
-    else:
-        cum = running_sums(vc, ["feature"], "v", ["k"], descending=False)
-        totals = vc.groupBy("feature").agg(F.sum("k").alias("__total"))
-        cum = cum.join(F.broadcast(totals), "feature")
+    cum = running_sums(vc, ["feature"], "v", ["k"], descending=False)
+    totals = vc.groupBy("feature").agg(F.sum("k").alias("__total"))  # a row per column
+    cum = cum.join(F.broadcast(totals), "feature")
     aggs = [F.min(F.when(F.col("cum_k") >= F.lit(p) * F.col("__total"), F.col("v"))).alias(_qname(p)) for p in probs]
     return cum.groupBy("feature").agg(*aggs)
 
@@ -341,6 +330,8 @@ def approx_distinct_counts(df: DataFrame, cols: list[str] | None = None, lg_k: i
         c = F.col(f"`{f.name}`")
         if not isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
             c = c.cast("string")
+        if not isinstance(f.dataType, (T.IntegerType, T.LongType, T.BinaryType)):
+            c = F.concat(F.lit("="), c)  # sketches leave out empty strings
         aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(f.name))
     row = df.agg(*aggs)
     return row.select(F.inline(F.array(*[

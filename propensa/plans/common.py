@@ -61,18 +61,25 @@ def label_col() -> F.Column:
     return F.when(outcome_col() == "yes", F.lit(1.0)).otherwise(F.lit(0.0))
 
 
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """What tells one state of a stored table from another: its files, their sizes and their times."""
+    files = read_table(spark, tables_dir, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 _MODEL_ROWS: dict[tuple, str] = {}
 
 
 def model_rows_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model rows with the columns the models use, plus ``label``, as a written table.
 
-    Computed once per application and tables folder and written to the shared
+    Computed once per application and state of the stored contacts and written to the shared
     work folder, which cuts the lineage of the current-version aggregate: the
     feature, training and scoring jobs of the application all read the written
     table, and a lost executor costs no recomputation of the aggregate.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, table_version(spark, tables_dir, "contacts"))
     if key not in _MODEL_ROWS:
         cols = ["contact_id", "loaded_at", "contacted_at", "y", *MODEL_FEATURES]
         rows = model_rows(contacts(spark, tables_dir).select(*cols)).withColumn("label", label_col())

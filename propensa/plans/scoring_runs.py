@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from propensa.operators import evaluation as E
 from propensa.operators import frames
+from propensa.sources.csv_io import csv_export, csv_schema
 from propensa.sources.tables import read_table
+from propensa.sources.workspace import fresh_path
 
 GROUP = ["model", "dataset"]
 
@@ -213,3 +215,22 @@ CLASS_SCORE_SQL = """
 SELECT score_id, model, probability[2] AS score, CAST(CASE WHEN label = 1 THEN 1 ELSE 0 END AS INTEGER) AS is_class
 FROM model_scores
 """
+
+
+def misclassified_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers that a stored model missed, to look at what they have in common."""
+    missed = frames.filter_expr(_scores(spark, tables_dir), "label = 1 AND prediction <> label")
+    return missed.select("score_id", "model", "dataset", "contact_id", _p_yes().alias("p_yes"))
+
+
+MISCLASSIFIED_SCORES_SQL = """
+SELECT score_id, model, dataset, contact_id, probability[2] AS p_yes
+FROM model_scores WHERE label = 1 AND prediction <> label
+"""
+
+
+def exported_campaigns_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names and inferred types of the campaigns once they are exported as CSV, to check a hand-over."""
+    path = fresh_path(spark, "exports", "campaigns")
+    csv_export(read_table(spark, tables_dir, "campaigns"), path)
+    return csv_schema(spark, path)

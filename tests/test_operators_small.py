@@ -192,35 +192,65 @@ def test_label_index_with_named_positive(spark):
     assert frames.row_count(df).first().n == 3
 
 
-def test_quantiles_agree_between_window_and_ranges(spark, monkeypatch):
+def test_exact_quantiles(spark):
     # made-up values with ties and a long tail
     rows = [((i * 7919) % 1000 if i % 5 else 3,) for i in range(5000)]
-    df = spark.createDataFrame(rows, "v int")
-    windowed = profile.exact_quantiles(df, ["v"], [0.25, 0.5, 0.75]).first()
-    monkeypatch.setattr(profile, "WINDOW_QUANTILE_VALUES", 10)
-    ranged = profile.exact_quantiles(df, ["v"], [0.25, 0.5, 0.75]).first()
+    got = profile.exact_quantiles(spark.createDataFrame(rows, "v int"), ["v"], [0.25, 0.5, 0.75]).first()
     values = sorted(r[0] for r in rows)
-    want = [float(values[math.ceil(p * len(values)) - 1]) for p in (0.25, 0.5, 0.75)]
-    assert [windowed.p25, windowed.p50, windowed.p75] == want
-    assert [ranged.p25, ranged.p50, ranged.p75] == want
+    assert [got.p25, got.p50, got.p75] == [float(values[math.ceil(p * len(values)) - 1]) for p in (0.25, 0.5, 0.75)]
 
 
-def test_running_sums_agree_between_window_and_ranges(spark, monkeypatch):
+def test_running_sums_and_predecessors(spark):
     from propensa.operators import ordered
 
-    # made-up score table: two groups, distinct scores, many rows
-    rows = [(g, i / 997.0, (i * 31) % 5, (i * 17) % 3) for g in ("a", "b") for i in range(997)]
-    df = spark.createDataFrame(rows, "g string, score double, p long, n long")
-    small = {(r.g, r.score): (r.cum_p, r.cum_n) for r in
-             ordered.running_sums(df, ["g"], "score", ["p", "n"]).collect()}
-    monkeypatch.setattr(ordered, "SMALL_TABLE_ROWS", 10)
-    ranged = {(r.g, r.score): (r.cum_p, r.cum_n) for r in
-              ordered.running_sums(df, ["g"], "score", ["p", "n"]).collect()}
-    assert small == ranged
-    prev_ranged = {(r.g, r.score): r.prev_p for r in
-                   ordered.with_previous(df, ["g"], ["score"], ["p"]).collect()}
-    monkeypatch.setattr(ordered, "SMALL_TABLE_ROWS", 10_000_000)
-    prev_small = {(r.g, r.score): r.prev_p for r in
-                  ordered.with_previous(df, ["g"], ["score"], ["p"]).collect()}
-    assert prev_small == prev_ranged
-    assert prev_small[("a", 0.0)] is None
+    # made-up score table: two groups, distinct scores
+    rows = [(g, i / 997.0, (i * 31) % 5) for g in ("a", "b") for i in range(997)]
+    df = spark.createDataFrame(rows, "g string, score double, p long")
+    sums = {(r.g, r.score): r.cum_p for r in ordered.running_sums(df, ["g"], "score", ["p"]).collect()}
+    before = {(r.g, r.score): r.prev_p for r in ordered.with_previous(df, ["g"], ["score"], ["p"]).collect()}
+    for g in ("a", "b"):
+        total, previous = sum(p for h, _, p in rows if h == g), None
+        for _, score, p in sorted(r for r in rows if r[0] == g):
+            assert (sums[g, score], before[g, score]) == (total, previous)
+            total, previous = total - p, p
+
+
+def test_group_with_null_scores_only_keeps_its_row(spark):
+    df = spark.createDataFrame([("a", 0.1, 0), ("a", 0.9, 1), ("b", None, 1), ("b", None, 0)], "g string, s double, y int")
+    args = df, ["g"], F.col("s"), F.col("y")
+    for auc in (E.roc_auc(*args), E.roc_auc_binned(*args),
+                E.curve_area(E.roc_curve(*args), ["g"])):
+        assert {r[0]: r[1] for r in auc.collect()} == {"a": 1.0, "b": None}
+
+
+def test_distinct_counts_include_the_empty_string(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "s string")
+    assert [tuple(r) for r in profile.approx_distinct_counts(df).collect()] == [("s", 3)]
+
+
+def test_csv_values_may_hold_line_breaks(spark, tmp_path):
+    from propensa.sources.csv_io import csv_export, csv_scan
+
+    df = spark.createDataFrame([(1, "a\nb"), (2, "")], "i int, s string")
+    csv_export(df, str(tmp_path / "out"))
+    assert sorted(map(tuple, csv_scan(spark, str(tmp_path / "out"), schema=df.schema).collect())) == [(1, "a\nb"), (2, "")]
+
+
+def test_fields_of_delivered_lines(spark):
+    from propensa.sources.feed import split_fields
+
+    long = '"' + "x" * 100_000 + '"'
+    for sep in ";,":
+        line = sep.join(["", "x", long, '"a""b' + sep + '"', ""])
+        row = spark.createDataFrame([(line, sep)], "t string, s string").select(split_fields(F.col("t"), F.col("s"))).first()
+        assert row[0] == ["", "x", long, '"a""b' + sep + '"', ""]
+
+
+def test_appended_contacts_are_seen_in_the_same_session(spark, sf0001, tmp_path):
+    from propensa.plans.common import model_rows_table
+
+    stored = spark.read.parquet(f"{sf0001}/contacts.parquet")
+    stored.filter("contact_id % 2 = 0").write.parquet(str(tmp_path / "contacts.parquet"))
+    before = model_rows_table(spark, str(tmp_path)).count()
+    stored.filter("contact_id % 2 = 1").write.mode("append").parquet(str(tmp_path / "contacts.parquet"))
+    assert model_rows_table(spark, str(tmp_path)).count() == model_rows_table(spark, sf0001).count() > before
