@@ -20,6 +20,7 @@ CASES = [
     ("best_model", S.best_model, S.BEST_MODEL_SQL),
     ("decode_prediction", S.decode_prediction, S.DECODE_PREDICTION_SQL),
     ("class_score", S.class_score, S.CLASS_SCORE_SQL),
+    ("misclassified_scores", S.misclassified_scores, S.MISCLASSIFIED_SCORES_SQL),
 ]
 
 
