@@ -13,8 +13,9 @@ length with their one-deletion neighbourhoods: of half as many segments, one
 differs by one shingle at most.
 
 Sets that meet are compared by a sketch, the parity of their shingles in each of
-512 cells.  Two sets differ in at least as many shingles as their sketches do in
-bits, so it rules out pairs but never a link.  What is left is verified exactly.
+512 cells, and then by a wide one that has at least two cells for each shingle.
+Two sets differ in at least as many shingles as their sketches do in bits, so
+they rule out pairs but never a link.  What is left is verified exactly.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm.components import components
@@ -40,7 +41,7 @@ BAND_GROWTH = 16 / 9
 
 CELLS = 512  # of a sketch
 
-# Ids that may be sent to every task; more are joined by a shuffle.
+# Pairs that may be sent to every task; more are joined by a shuffle.
 SMALL_SIDE = 1_000_000
 
 
@@ -137,12 +138,19 @@ def _of_sets(texts: DataFrame, rows, length: int, schema: str) -> DataFrame:
 
 
 def _sketches(keys: np.ndarray, sets: ShingleSets) -> pa.RecordBatch:
-    cell = (stir(sets.code + np.uint64(3)) >> np.uint64(55)).view(np.int64)
+    mark = stir(sets.code + np.uint64(3))
+    cell = (mark >> np.uint64(55)).view(np.int64)
     odd = (np.bincount(sets.text * CELLS + cell, minlength=len(keys) * CELLS) & 1).astype(np.uint8)
     words = np.packbits(odd).view(np.int64)
     cuts = np.arange(len(keys) + 1, dtype=np.int32) * (CELLS // 64)
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets.size), pa.array(sets.name),
-                                       pa.ListArray.from_arrays(pa.array(cuts), pa.array(words))], ["row_key", "size", "name", "bits"])
+    cells = np.maximum(CELLS, 2 ** np.ceil(np.log2(np.maximum(2 * sets.size, 1))).astype(np.int64))
+    base = np.append(0, np.cumsum(cells))
+    cell = base[sets.text] + (mark.view(np.int64) & (cells - 1)[sets.text])
+    wide = np.packbits((np.bincount(cell, minlength=base[-1]) & 1).astype(np.uint8))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys), pa.array(sets.size), pa.array(sets.name), pa.ListArray.from_arrays(pa.array(cuts), pa.array(words)),
+         pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer((base // 8).astype(np.int32)), pa.py_buffer(wide)])],
+        ["row_key", "size", "name", "bits", "wide"])
 
 
 def _codes(keys: np.ndarray, sets: ShingleSets) -> pa.RecordBatch:
@@ -151,15 +159,65 @@ def _codes(keys: np.ndarray, sets: ShingleSets) -> pa.RecordBatch:
         pa.binary(), len(keys), [None, pa.py_buffer(cuts), pa.py_buffer(sets.code)])], ["row_key", "codes"])
 
 
-def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of signatures that different sets share, one for each set, with the first set of the signature.
+
+    Rows come in order of signature and name.  The first and the last row of a
+    signature that may go on in the next batch are looked at again with it.
+    """
+    held, seen = None, 0
+    for batch in batches:
+        rows = [batch.column(i).to_numpy() for i in range(3)]
+        if held:
+            rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
+        signature, name, size = rows
+        if not len(name):
+            continue
+        new = np.ones(len(name), bool)
+        new[1:] = signature[1:] != signature[:-1]
+        head = np.maximum.accumulate(np.where(new, np.arange(len(name)), 0))
+        other = ~new
+        other[1:] &= name[1:] != name[:-1]
+        other[:seen] = False
+        firsts = np.unique(head[other])
+        out = np.concatenate([firsts[firsts > 0] if seen == 2 else firsts, np.flatnonzero(other)])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (signature[out], name[out], size[out], name[head[out]], size[head[out]])],
+                                         ["signature", "name", "size", "head", "head_size"])
+        last = [head[-1]] if name[head[-1]] == name[-1] else [head[-1], len(name) - 1]
+        held, seen = [x[last] for x in rows], len(last)
+
+
+def _close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose wide sketches differ in no more bits than linked sets differ in shingles."""
     for batch in batches:
         keep = []
-        for a, b in zip(batch.column("a_codes"), batch.column("b_codes"), strict=True):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            at = np.minimum(np.searchsorted(b, a), max(len(b) - 1, 0))
-            both = int((b[at] == a).sum())
-            keep.append(100 * both >= percent * (len(a) + len(b) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        total = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
+        for a, b, most in zip(batch.column("a_wide"), batch.column("b_wide"), (100 - percent) * total // (100 + percent), strict=True):
+            a, b = sorted((np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), key=len)
+            while len(b) > len(a):  # cells of the upper half fall together with those of the lower one
+                b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+            keep.append(int(np.bitwise_count(a ^ b).sum()) <= most)
+        yield batch.select(["a", "b", "a_row_key", "b_row_key"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs that link; the sets of a pair come one after the other."""
+    held = None
+    for batch in batches:
+        found = []
+        for a, b, codes in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), batch.column("codes"), strict=True):
+            codes = np.frombuffer(codes.as_buffer(), np.uint64)
+            if held is None:
+                held = codes
+                continue
+            at = np.minimum(np.searchsorted(codes, held), len(codes) - 1)
+            both = int((codes[at] == held).sum())
+            if 100 * both >= percent * (len(codes) + len(held) - both):
+                found.append((a, b))
+            held = None
+        if held is not None:
+            held = held.copy()  # lets go of the batch
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE_WORDS) -> DataFrame:
@@ -173,7 +231,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHI
     of their own; keys are in the order of (doc_id, text).
     """
     texts = keyed_texts(docs)
-    sketches = saved(_of_sets(texts, _sketches, length, "row_key long, size long, name long, bits array<long>"), "sketches")
+    sketches = saved(_of_sets(texts, _sketches, length, "row_key long, size long, name long, bits array<long>, wide binary"), "sketches")
     # equal sets need no search: the first one stands for all
     sets = sketches.filter("size > 0").groupBy("name", "size").agg(F.min("row_key").alias("first"))
     copies = sketches.select("row_key", "name", "size").join(sets, ["name", "size"]).filter("row_key <> first").select(
@@ -188,12 +246,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHI
                                            pa.array(sets.name[text[use]]), pa.array(sets.size[text[use]].astype(np.int32))],
                                           ["signature", "name", "size"])
 
-    order = Window.partitionBy("signature").orderBy("name")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    met = _of_sets(texts, signed, length, "signature long, name long, size int").select(
-        "signature", "name", "size", F.first("size").over(whole).alias("head_size"), F.first("name").over(whole).alias("head"), F.last("name").over(whole).alias("tail"),
-        F.lag("name").over(order).alias("previous"))
-    met = saved(met.filter("head <> tail AND (previous IS NULL OR previous <> name)").select("signature", "name", "size", "head", "head_size"), "met")
+    # sorted rows are read as a stream, so that a signature may have any number of them
+    met = saved(_of_sets(texts, signed, length, "signature long, name long, size int").repartition("signature").sortWithinPartitions(
+        "signature", "name").mapInArrow(_meeting, "signature long, name long, size int, head long, head_size int"), "met")
 
     def near(a: str, b: str) -> Column:
         """Similar sets have similar sizes."""
@@ -207,16 +262,19 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHI
         apart = reduce(Column.__add__, [F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(CELLS // 64)])
         total = F.col("a_size") + F.col("b_size")
         allowed = F.floor((100 - percent) * total / (100 + percent))
-        close = saved(pairs.join(side("a"), "a").filter("a_size > 0").join(side("b"), "b").filter(
-            (F.abs(F.col("a_size") - F.col("b_size")) <= allowed) & (apart <= allowed)).select("a", "b", "a_row_key", "b_row_key"), "close")
-        wanted = close.select(F.explode(F.array("a_row_key", "b_row_key")).alias("row_key")).distinct()
-        few = wanted.count() <= SMALL_SIDE
+        close = pairs.join(side("a"), "a").filter("a_size > 0").join(side("b"), "b").filter(
+            (F.abs(F.col("a_size") - F.col("b_size")) <= allowed) & (apart <= allowed)).drop("a_bits", "b_bits")
+        wide = lambda x: sketches.select(F.col("row_key").alias(f"{x}_row_key"), F.col("wide").alias(f"{x}_wide"))
+        close = saved(close.join(wide("a"), "a_row_key").join(wide("b"), "b_row_key").select(
+            "a", "b", "a_row_key", "b_row_key", "a_size", "b_size", "a_wide", "b_wide").mapInArrow(
+            lambda batches: _close(batches, percent), "a long, b long, a_row_key long, b_row_key long"), "close")
+        sides = close.select("a", "b", F.explode(F.array("a_row_key", "b_row_key")).alias("row_key"))
+        wanted = sides.select("row_key").distinct()
+        few = close.count() <= SMALL_SIDE
         needed = texts.join(F.broadcast(wanted) if few else wanted, "row_key", "left_semi")
-        codes = saved(_of_sets(needed, _codes, length, "row_key long, codes binary"), "codes")
-        left = codes.select(F.col("row_key").alias("a_row_key"), F.col("codes").alias("a_codes"))
-        right = codes.select(F.col("row_key").alias("b_row_key"), F.col("codes").alias("b_codes"))
-        return close.join(left, "a_row_key").join(right, "b_row_key").select("a", "b", "a_codes", "b_codes").mapInArrow(
-            lambda batches: _linked(batches, percent), "a long, b long")
+        codes = _of_sets(needed, _codes, length, "row_key long, codes binary")
+        return codes.join(F.broadcast(sides) if few else sides, "row_key").select("a", "b", "codes").repartition(
+            "a", "b").sortWithinPartitions("a", "b").mapInArrow(lambda batches: _linked(batches, percent), "a long, b long")
 
     # a first round against one set of each group joins most of what belongs together ...
     first = saved(links(met.filter((F.col("name") != F.col("head")) & near("size", "head_size")).select(F.col("head").alias("a"), F.col("name").alias("b")).distinct()), "first_links")
