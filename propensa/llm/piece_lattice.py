@@ -7,7 +7,8 @@ segmentations come out best first.
 
 No piece holds a space after another character, so a text falls into units
 (spaces and the word after them) whose segmentations don't depend on each
-other.  Units are segmented once and remembered.
+other.  Units are segmented once and remembered, and the forward pass takes many
+new ones side by side.
 """
 
 from __future__ import annotations
@@ -29,9 +30,36 @@ OWN_SPACE_SIGN = "\ud800"  # stands for that sign where a text has it itself; no
 REMEMBERED = 400_000
 BEST = 4
 
+# Units that go side by side, and the length from which one is segmented on its own.
+SIDE_BY_SIDE, LONG_UNIT = 4096, 48
+
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+class PieceTrie:
+    """Prefixes of all pieces as numbered nodes; 0 is the empty one."""
+
+    def __init__(self, pieces: dict[str, tuple[int, float]]) -> None:
+        node_of = {"": 0}
+        steps = []
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in node_of:
+                    node_of[piece[:end]] = len(node_of)
+                    steps.append((node_of[piece[: end - 1]] << 21 | ord(piece[end - 1]), node_of[piece[:end]]))
+        self.step, self.to = np.array(sorted(steps), np.int64).reshape(-1, 2).T.copy()
+        self.id = np.full(len(node_of), -1, np.int32)
+        self.score = np.zeros(len(node_of))
+        for piece, (i, score) in pieces.items():
+            self.id[node_of[piece]], self.score[node_of[piece]] = i, score
+
+    def next(self, node: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """The nodes one letter on, -1 where no piece goes on like this."""
+        step = node << 21 | letter
+        at = np.minimum(np.searchsorted(self.step, step), len(self.step) - 1)
+        return np.where(self.step[at] == step, self.to[at], -1)
+
+
 class PieceModel:
     """Pieces and their scores; characters without a piece become one piece for each byte."""
 
@@ -47,6 +75,8 @@ class PieceModel:
         self.bytes = {int(self.text[i][3:5], 16): i for i in range(len(model)) if model.is_byte(i)}
         self.longest = max(map(len, self.pieces))
         self.unknown = min(s for _, s in self.pieces.values()) - 10
+        self.trie = PieceTrie(self.pieces)
+        self.letters = {p for p in self.pieces if len(p) == 1}
         self.known: dict[str, tuple[bytes, float, float]] = {}
 
     def edges(self, unit: str, end: int) -> Iterator[tuple[int, float]]:
@@ -98,6 +128,64 @@ class PieceModel:
         ids = [i for end, start in zip(cuts[-2::-1], cuts[:0:-1], strict=True) for i in self.ids(unit[start:end])]
         return np.array(ids, "<u4").tobytes(), best[-1], best[-1] - second[-1]
 
+    def segment_all(self, units: list[str]) -> Iterator[tuple[str, tuple[bytes, float, float]]]:
+        """Each unit with its ``segment``."""
+        short = []
+        for unit in units:
+            if len(unit) < LONG_UNIT and self.letters.issuperset(unit):
+                short.append(unit)
+            else:
+                yield unit, self.segment(unit)
+        short.sort(key=len, reverse=True)
+        for i in range(0, len(short), SIDE_BY_SIDE):
+            yield from self._side_by_side(short[i : i + SIDE_BY_SIDE])
+
+    def _side_by_side(self, units: list[str]) -> Iterator[tuple[str, tuple[bytes, float, float]]]:
+        """``segment`` of units in descending order of length, all of whose characters are pieces.
+
+        Row p of each table is about place p of every unit.
+        """
+        sizes = np.array([len(u) for u in units])
+        longest = sizes[0]
+        reach = [int((sizes >= p).sum()) for p in range(longest + 1)]  # units with a place p come first
+        letters = np.zeros((len(units), longest), np.int64)
+        letters[np.arange(longest) < sizes[:, None]] = np.frombuffer("".join(units).encode("utf-32-le"), "<u4")
+        letters = letters.T.copy()
+        best = np.full((longest + 1, len(units)), -np.inf)
+        second, back, last = best.copy(), np.zeros(best.shape, np.int32), np.zeros(best.shape, np.int32)
+        best[0] = 0
+        for start in range(longest):
+            unit = np.arange(reach[start + 1])
+            node = np.zeros(len(unit), np.int64)
+            for end in range(start + 1, longest + 1):
+                within = np.searchsorted(unit, reach[end])
+                unit = unit[:within]
+                node = self.trie.next(node[:within], letters[end - 1, unit])
+                unit, node = unit[node >= 0], node[node >= 0]
+                if not len(unit):
+                    break
+                piece = self.trie.id[node]
+                u, score = unit[piece >= 0], self.trie.score[node[piece >= 0]]
+                total, first = best[start, u] + score, best[end, u]
+                second[end, u] = np.maximum(np.maximum(second[end, u], np.minimum(first, total)), second[start, u] + score)
+                better = total > first
+                u = u[better]
+                best[end, u], back[end, u], last[end, u] = total[better], start, piece[piece >= 0][better]
+
+        unit, place, found = np.arange(len(units)), sizes, []
+        while len(unit):
+            found.append((unit, place, last[place, unit]))
+            place = back[place, unit]
+            unit, place = unit[place > 0], place[place > 0]
+        unit, place, piece = (np.concatenate(x) for x in zip(*found, strict=True))
+        ids = piece[np.lexsort((place, unit))].astype("<u4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(unit))
+        score = best[sizes, np.arange(len(units))]
+        behind = score - second[sizes, np.arange(len(units))]
+        starts = [0, *ends[:-1].tolist()]
+        for u, a, b, x, y in zip(units, starts, ends.tolist(), score.tolist(), behind.tolist(), strict=True):
+            yield u, (ids[a:b], x, y)
+
     def n_best(self, unit: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a unit, or all if there are fewer, best first."""
         best, _, _ = self.forward(unit)
@@ -118,16 +206,19 @@ class PieceModel:
                 heapq.heappush(queue, (round(-best[start] - score, 6), start, tie, score, (unit[start:at], pieces)))
         return out
 
-    def encode(self, text: str, n: int = BEST) -> tuple[bytes, list[float]]:
-        """Ids of the best segmentation of a text and the scores of the ``n`` best ones."""
-        units = _UNIT.findall(SPACE + text.replace(SPACE, OWN_SPACE_SIGN).replace(" ", SPACE)) if text else []
-        distinct = set(units)
-        if len(self.known) > REMEMBERED:
+    def encode_all(self, texts: list[str], n: int = BEST) -> list[tuple[bytes, list[float]]]:
+        """For each text the ids of its best segmentation and the scores of the ``n`` best ones."""
+        units = [_UNIT.findall(SPACE + t.replace(SPACE, OWN_SPACE_SIGN).replace(" ", SPACE)) if t else [] for t in texts]
+        distinct = set().union(*units)
+        new = distinct - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-        known = self.known
-        for unit in distinct:
-            if unit not in known:
-                known[unit] = self.segment(unit)
+            new = distinct
+        self.known.update(self.segment_all(list(new)))
+        return [self._joined(x, n) for x in units]
+
+    def _joined(self, units: list[str], n: int) -> tuple[bytes, list[float]]:
+        known, distinct = self.known, set(units)
         found = [known[u] for u in units]
         # a segmentation among the n best differs from the best one only where the next choice is closest
         close = heapq.nsmallest(n - 1, distinct, key=lambda u: (known[u][2], u))
@@ -162,7 +253,7 @@ def encode_pieces(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_path)
         for part in slices(batches):
-            found = [model.encode(t, n) for t in part.column("text").to_pylist()]
+            found = model.encode_all(part.column("text").to_pylist(), n)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), pa.array([x[0] for x in found], pa.binary()),
                  pa.array([x[1] for x in found], pa.list_(pa.float64()))], ["doc_id", "ids", "scores"])

@@ -32,10 +32,16 @@ def test_n_best_equal_search_of_all(model):
         text = "".join(rng.choice("the  inga é😀s") for _ in range(rng.randint(1, 11)))
         whole = SPACE + text.replace(" ", SPACE)
         want = every_score(model, whole)[:4]
-        assert model.encode(text, 4)[1] == pytest.approx(want)
+        assert model.encode_all([text], 4)[0][1] == pytest.approx(want)
         assert [s for s, _ in model.n_best(whole, 4)] == pytest.approx(want)
 
 
+def test_units_side_by_side_equal_single_ones(model):
+    rng = random.Random(8)
+    units = {SPACE * rng.randint(0, 3) + "".join(rng.choice("theingasqu-1é中") for _ in range(rng.randint(1, 60))) for _ in range(3000)}
+    assert dict(model.segment_all(list(units))) == {u: model.segment(u) for u in units}
+
+
 def test_round_trip(spark):
     rows = [(1, None), (2, ""), (3, " "), (4, "  a  b\n\tc é😀 中文 "), (5, f"{SPACE} own {SPACE}{SPACE}"), (None, "x\x00y"), (5, "again"), (6, "q" * 9000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, ids int")
