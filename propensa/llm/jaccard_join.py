@@ -12,6 +12,10 @@ one of those.  A set that has too few indexes, besides, segments of twice the
 length with their one-deletion neighbourhoods: of half as many segments, one
 differs by one shingle at most.
 
+A passage that many texts have makes segments that all of them share.  There are
+half as many segments again as needed, so each set can do without its most
+frequent ones: sets that differ in d segments meet among the d + 1 rarest of each.
+
 Sets that meet are compared by a sketch, the parity of their shingles in each of
 512 cells, and then by a wide one that has at least two cells for each shingle.
 Two sets differ in at least as many shingles as their sketches do in bits, so
@@ -25,7 +29,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensa.llm.components import components
@@ -89,12 +93,16 @@ def bands(largest: int) -> np.ndarray:
     return np.array(lows)
 
 
-def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of each text's set, and the text of each signature."""
+def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of each text's set, the text of each signature, and its ``spare``.
+
+    That is twice the number of signatures that the set can do without in this
+    band, plus 1 in the band above its own.
+    """
     lows = bands(int(sets.size.max(initial=1)))
     differ = lambda total: (100 - percent) * total // (100 + percent)
     own = np.searchsorted(lows, sets.size, side="right") - 1
-    out, texts = [], []
+    out, texts, spares = [], [], []
     mark = stir(sets.code + np.uint64(7))
     for up in (0, 1):  # a set also meets larger ones of the next band
         band = own + up
@@ -103,7 +111,7 @@ def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]
         take = (sets.size > 0) & (partner >= lows[np.minimum(band, len(lows) - 1)])
         allowed = differ(sets.size + partner)
         most = differ(2 * largest)
-        exact = most + 2 + most // 8
+        exact = most + 2 + most // 2
         few = np.zeros(len(take), bool)
         for near in (False, True):
             use = few if near else take
@@ -119,12 +127,16 @@ def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]
             if near:
                 out += [joined(held, place), joined(held[slot] - code, place[slot])]
                 texts += [owner, text]
+                spares += [np.full(len(owner) + len(text), up)]
             else:
                 rare = np.bincount(slot, minlength=base[-1]) > 0
-                few = take & (np.bincount(owner[rare], minlength=len(take)) <= allowed)
+                used = np.bincount(owner[rare], minlength=len(take))
+                few = take & (used <= allowed)
+                # one more stays, in case two signatures of a set are equal by chance
+                spares.append((2 * np.maximum(used - allowed - 2, 0) + up)[owner[rare]])
                 out.append(joined(held, place)[rare])
                 texts.append(owner[rare])
-    return np.concatenate(out), np.concatenate(texts)
+    return np.concatenate(out), np.concatenate(texts), np.concatenate(spares)
 
 
 def _of_sets(texts: DataFrame, rows, length: int, schema: str) -> DataFrame:
@@ -160,17 +172,17 @@ def _codes(keys: np.ndarray, sets: ShingleSets) -> pa.RecordBatch:
 
 
 def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of signatures that different sets share, one for each set, with the first set of the signature.
+    """Rows of signatures that different sets share, one for each set.
 
     Rows come in order of signature and name.  The first and the last row of a
     signature that may go on in the next batch are looked at again with it.
     """
     held, seen = None, 0
     for batch in batches:
-        rows = [batch.column(i).to_numpy() for i in range(3)]
+        rows = [batch.column(i).to_numpy() for i in range(4)]
         if held:
             rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
-        signature, name, size = rows
+        signature, name, size, spare = rows
         if not len(name):
             continue
         new = np.ones(len(name), bool)
@@ -181,8 +193,7 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         other[:seen] = False
         firsts = np.unique(head[other])
         out = np.concatenate([firsts[firsts > 0] if seen == 2 else firsts, np.flatnonzero(other)])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (signature[out], name[out], size[out], name[head[out]], size[head[out]])],
-                                         ["signature", "name", "size", "head", "head_size"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in rows], ["signature", "name", "size", "spare"])
         last = [head[-1]] if name[head[-1]] == name[-1] else [head[-1], len(name) - 1]
         held, seen = [x[last] for x in rows], len(last)
 
@@ -238,32 +249,34 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHI
         F.col("row_key").alias("a"), F.col("first").alias("b"))
 
     def signed(keys: np.ndarray, sets: ShingleSets) -> pa.RecordBatch:
-        signature, text = signatures(sets, percent)
+        signature, text, spare = signatures(sets, percent)
         first = np.unique(sets.name, return_index=True)[1]  # of equal sets in a slice one is enough
         use = np.isin(text, first)
         # 48 bits tell signatures apart well enough and take less room
         return pa.RecordBatch.from_arrays([pa.array((signature[use] >> np.uint64(16)).view(np.int64)),
-                                           pa.array(sets.name[text[use]]), pa.array(sets.size[text[use]].astype(np.int32))],
-                                          ["signature", "name", "size"])
+                                           pa.array(sets.name[text[use]]), pa.array(sets.size[text[use]].astype(np.int32)),
+                                           pa.array(spare[use].astype(np.int32))], ["signature", "name", "size", "spare"])
 
     # sorted rows are read as a stream, so that a signature may have any number of them
-    met = saved(_of_sets(texts, signed, length, "signature long, name long, size int").repartition("signature").sortWithinPartitions(
-        "signature", "name").mapInArrow(_meeting, "signature long, name long, size int, head long, head_size int"), "met")
+    met = saved(_of_sets(texts, signed, length, "signature long, name long, size int, spare int").repartition("signature").sortWithinPartitions(
+        "signature", "name").mapInArrow(_meeting, "signature long, name long, size int, spare int"), "met")
 
     def near(a: str, b: str) -> Column:
         """Similar sets have similar sizes."""
         return percent * F.greatest(a, b) <= 100 * F.least(a, b)
 
+    def alike(a: str, b: str) -> Column:
+        """Columns ``size`` and ``bits`` with these prefixes leave a link possible."""
+        apart = reduce(Column.__add__, [F.bit_count(F.col(f"{a}bits")[i].bitwiseXOR(F.col(f"{b}bits")[i])) for i in range(CELLS // 64)])
+        allowed = F.floor((100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size")) / (100 + percent))
+        return (F.abs(F.col(f"{a}size") - F.col(f"{b}size")) <= allowed) & (apart <= allowed)
+
     one = sketches.filter("size > 0").dropDuplicates(["name"]).select("name", "row_key", "size", "bits")
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs of names ``a`` < ``b`` that link."""
         side = lambda x: one.select(*[F.col(c).alias(f"{x}_{c}" if c != "name" else x) for c in one.columns])
-        apart = reduce(Column.__add__, [F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(CELLS // 64)])
-        total = F.col("a_size") + F.col("b_size")
-        allowed = F.floor((100 - percent) * total / (100 + percent))
-        close = pairs.join(side("a"), "a").filter("a_size > 0").join(side("b"), "b").filter(
-            (F.abs(F.col("a_size") - F.col("b_size")) <= allowed) & (apart <= allowed)).drop("a_bits", "b_bits")
+        close = pairs.join(side("a"), "a").filter("a_size > 0").join(side("b"), "b").filter(alike("a_", "b_")).drop("a_bits", "b_bits")
         wide = lambda x: sketches.select(F.col("row_key").alias(f"{x}_row_key"), F.col("wide").alias(f"{x}_wide"))
         close = saved(close.join(wide("a"), "a_row_key").join(wide("b"), "b_row_key").select(
             "a", "b", "a_row_key", "b_row_key", "a_size", "b_size", "a_wide", "b_wide").mapInArrow(
@@ -276,17 +289,27 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHI
         return codes.join(F.broadcast(sides) if few else sides, "row_key").select("a", "b", "codes").repartition(
             "a", "b").sortWithinPartitions("a", "b").mapInArrow(lambda batches: _linked(batches, percent), "a long, b long")
 
-    # a first round against one set of each group joins most of what belongs together ...
-    first = saved(links(met.filter((F.col("name") != F.col("head")) & near("size", "head_size")).select(F.col("head").alias("a"), F.col("name").alias("b")).distinct()), "first_links")
+    sharing = met.groupBy("signature").agg(F.count("*").alias("sharing"))
+    common = Window.partitionBy("name", "spare").orderBy(F.desc("sharing"), "signature")
+    rare = saved(met.join(sharing, "signature").withColumn("weight", F.sum("sharing").over(Window.partitionBy("name"))).withColumn(
+        "place", F.row_number().over(common)).filter("place > shiftright(spare, 1)").select("signature", "name", "size", "weight"), "rare")
+
+    # a first round against one set of each group joins most of what belongs together: the one that has
+    # most in common with all others, such as the original of many edited copies ...
+    hubs = rare.groupBy("signature").agg(F.max(F.struct("weight", "name", "size")).alias("hub"))
+    spokes = rare.join(hubs, "signature").filter((F.col("name") != F.col("hub.name")) & near("size", "hub.size"))
+    first = saved(links(spokes.select(F.least("name", "hub.name").alias("a"), F.greatest("name", "hub.name").alias("b")).distinct()), "first_links")
     roots = components(first)
-    part = met.select("signature", "name", "size").join(roots.withColumnsRenamed({"node": "name"}), "name", "left").select(
+    part = rare.select("signature", "name", "size").join(roots.withColumnsRenamed({"node": "name"}), "name", "left").select(
         "signature", "name", "size", F.coalesce("root", "name").alias("root"))
     mixed = part.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
     part = part.join(mixed.select("signature"), "signature", "left_semi")
-    # ... so that only pairs between different components are left for the second
-    other = part.withColumnsRenamed({"name": "b", "root": "b_root", "size": "b_size"})
+    part = part.join(one.select("name", "bits"), "name")
+    # ... so that only pairs between different components are left for the second; the join itself compares
+    # sketches, so the many pairs of a frequent passage or of loosely related copies never become rows
+    other = part.withColumnsRenamed({"name": "b", "root": "b_root", "size": "b_size", "bits": "b_bits"})
     rest = part.withColumnsRenamed({"name": "a"}).join(other, "signature").filter(
-        (F.col("a") < F.col("b")) & (F.col("root") != F.col("b_root")) & near("size", "b_size")).select("a", "b").distinct()
+        (F.col("a") < F.col("b")) & (F.col("root") != F.col("b_root")) & alike("", "b_")).select("a", "b").distinct()
     found = first.unionByName(links(rest))
 
     keys = one.select("name", "row_key")
