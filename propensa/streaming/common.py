@@ -61,11 +61,13 @@ def committed_attempts(spark: SparkSession, path: str) -> DataFrame:
     return commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
 
 
-def read_committed(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:
-    """Rows of the committed attempts (of the latest batch only, when asked)."""
+def read_committed(spark: SparkSession, path: str, latest_only: bool = False, before: int | None = None) -> DataFrame:
+    """Rows of the committed attempts (of the latest batch only, or of batches ``before`` one, when asked)."""
     data = spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn(
         "attempt", F.col("attempt").cast("string"))
     chosen = committed_attempts(spark, path)
+    if before is not None:
+        chosen = chosen.filter(F.col("batch_id") < before)
     if latest_only:
         last = chosen.agg(F.max("batch_id").alias("batch_id"))
         chosen = chosen.join(last, "batch_id", "left_semi")

@@ -55,6 +55,28 @@ def test_feed_stream_header_in_earlier_batch(spark, sf001):
         parse_feed(lines).good.select(*feed_stream.GOOD_COLUMNS))
 
 
+def test_feed_stream_lines_before_their_header(spark, sf0001):
+    from propensa.sources.feed import parse_feed
+
+    feed = spark.read.parquet(f"{sf0001}/contact_feed.parquet")
+    names = [r[0] for r in feed.select("file_name").distinct().orderBy("file_name").limit(2).collect()]
+    lines = feed.filter(F.col("file_name").isin(names))
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out_root = tempfile.mkdtemp(prefix="feed-stream-")
+    early, late = "line_no BETWEEN 2 AND 20", "line_no > 20"
+    _land(lines.filter(early), landing, 0)
+    feed_stream.run_available(feed_stream.start_feed_ingest(spark, landing, out_root))
+    assert feed_stream.read_ingested(spark, out_root).count() == 0
+    assert feed_stream.quarantined(spark, out_root).count() == lines.filter(early).count()
+    _land(lines.filter(f"{late} AND file_name = '{names[0]}'"), landing, 1)
+    feed_stream.run_available(feed_stream.start_feed_ingest(spark, landing, out_root))
+    _land(lines.filter(f"line_no = 1 OR ({late} AND file_name = '{names[1]}')"), landing, 2)
+    feed_stream.run_available(feed_stream.start_feed_ingest(spark, landing, out_root))
+    batch = parse_feed(lines)
+    assert _multiset(feed_stream.read_ingested(spark, out_root)) == _multiset(batch.good.select(*feed_stream.GOOD_COLUMNS))
+    assert _multiset(feed_stream.quarantined(spark, out_root)) == _multiset(batch.rejected)
+
+
 def test_outcome_counts_stream_with_restart(spark, sf001):
     contacts = spark.read.parquet(f"{sf001}/contacts.parquet")
     landing = tempfile.mkdtemp(prefix="landing-")
