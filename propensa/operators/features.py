@@ -93,8 +93,20 @@ class FeatureChain:
         return out.drop(*helpers)
 
 
-def fit_feature_chain(rows: DataFrame, categorical: list[str], numeric: list[str]) -> FeatureChain:
-    """Fit the encoding chain on ``rows``.
+def fit_levels(rows: DataFrame, categorical: list[str]) -> FeatureChain:
+    """Only the chain's first part, from values to the indexes ``<feature>__idx``, fitted in one scan."""
+    norm = normaliser(categorical)
+    indexer = StringIndexer(
+        inputCols=[_lvl(c) for c in categorical],
+        outputCols=[_idx(c) for c in categorical],
+        stringOrderType="frequencyDesc",
+        handleInvalid="keep",
+    ).fit(norm.transform(rows))
+    return FeatureChain(model=PipelineModel(stages=[norm, indexer]), categorical=list(categorical), numeric=[])
+
+
+def fit_feature_chain(rows: DataFrame, categorical: list[str], numeric: list[str], scaled: bool = True) -> FeatureChain:
+    """Fit the encoding chain on ``rows``, without its last stage unless ``scaled``.
 
     Three small scans fit the indexer, the encoder sizes and the scaler; the
     caller should persist ``rows`` when it is expensive to recompute.
@@ -102,13 +114,7 @@ def fit_feature_chain(rows: DataFrame, categorical: list[str], numeric: list[str
     stages = []
     staged = rows
     if categorical:
-        norm = normaliser(categorical)
-        indexer = StringIndexer(
-            inputCols=[_lvl(c) for c in categorical],
-            outputCols=[_idx(c) for c in categorical],
-            stringOrderType="frequencyDesc",
-            handleInvalid="keep",
-        ).fit(norm.transform(rows))
+        norm, indexer = fit_levels(rows, categorical).model.stages
         ks = [len(lbls) for lbls in indexer.labelsArray]
         clamp = SQLTransformer(
             statement="SELECT *, "
@@ -126,8 +132,9 @@ def fit_feature_chain(rows: DataFrame, categorical: list[str], numeric: list[str
     assembler = VectorAssembler(
         inputCols=[_vec(c) for c in categorical] + list(numeric), outputCol=RAW, handleInvalid="keep"
     )
-    scaler = MinMaxScaler(inputCol=RAW, outputCol=SCALED).fit(assembler.transform(staged))
-    stages += [assembler, scaler]
+    stages.append(assembler)
+    if scaled:
+        stages.append(MinMaxScaler(inputCol=RAW, outputCol=SCALED).fit(assembler.transform(staged)))
     return FeatureChain(model=PipelineModel(stages=stages), categorical=list(categorical), numeric=list(numeric))
 
 

@@ -46,7 +46,7 @@ def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model row and feature: k - 1 slots and the active slot (NULL for the last level)."""
     rows = _model_rows(spark, tables_dir)
-    chain = FT.fit_feature_chain(rows, MODEL_CATEGORICAL, MODEL_NUMERIC)
+    chain = FT.fit_levels(rows, MODEL_CATEGORICAL)
     ks = {c: len(v) for c, v in chain.levels.items()}
     out = chain.transform(rows)
     structs = [
@@ -63,7 +63,7 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-zero slots of each model row's unscaled feature vector: contact_id, slot, name, value."""
     rows = _model_rows(spark, tables_dir)
-    chain = FT.fit_feature_chain(rows, MODEL_CATEGORICAL, MODEL_NUMERIC)
+    chain = FT.fit_feature_chain(rows, MODEL_CATEGORICAL, MODEL_NUMERIC, scaled=False)
     return FT.slots_long(chain.transform(rows), FT.RAW, chain.slot_names, ["contact_id"], keep_zeros=False)
 
 
@@ -91,7 +91,7 @@ def fit_apply_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_unseen_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prospects encoded with levels learned from contacts; an unseen level gets index k."""
     rows = _model_rows(spark, tables_dir)
-    chain = FT.fit_feature_chain(rows, MODEL_CATEGORICAL, MODEL_NUMERIC)
+    chain = FT.fit_levels(rows, MODEL_CATEGORICAL)
     ks = {c: len(v) for c, v in chain.levels.items()}
     prospects = read_table(spark, tables_dir, "prospects")
     indexed = chain.transform(prospects)
