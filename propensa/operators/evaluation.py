@@ -183,6 +183,24 @@ def score_histogram(df: DataFrame, group: list[str], score: Column, label: Colum
     )
 
 
+def calibration(df: DataFrame, group: list[str], score: Column, label: Column, bins: int = 10) -> DataFrame:
+    """Mean score against the observed rate of class 1 per group and score bin, empty bins included.
+
+    Bins are those of ``score_histogram``.  A group's bins, a handful of rows,
+    are laid out from one grouped scan.
+    """
+    b = F.least(F.lit(bins), F.lit(1) + F.floor(F.lit(float(bins)) * F.col("score")).cast("int"))
+    rows = df.select(*group, score.alias("score"), (label == 1).cast("double").alias("hit"))
+    binned = rows.groupBy(*group, F.when(F.col("score").isNotNull(), b).alias("bin")).agg(
+        F.count("score").alias("n"), F.avg("score").alias("mean_score"), F.avg("hit").alias("observed_rate"))
+    entry = F.when(F.col("bin").isNotNull(), F.struct("bin", F.struct("n", "mean_score", "observed_rate")))
+    cells = binned.groupBy(*group).agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+    out = cells.select(*group, F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "cells")
+    cell = F.try_element_at("cells", F.col("bin"))
+    return out.select(*group, "bin", F.coalesce(cell["n"], F.lit(0)).cast("bigint").alias("n"),
+                      cell["mean_score"].alias("mean_score"), cell["observed_rate"].alias("observed_rate"))
+
+
 def class_score(probability: Column, label: Column, cls: int = 1) -> tuple[Column, Column]:
     """(score, is_class): the class's probability (0-based slot) and a matching 0/1 indicator."""
     score = F.try_element_at(probability, F.lit(cls + 1))

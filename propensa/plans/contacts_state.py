@@ -7,7 +7,7 @@ contact; response rates are computed over it so a corrected outcome counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensa.functions.columns import category
@@ -108,3 +108,19 @@ SELECT coalesce(lower(trim(job)), 'unknown') AS job, coalesce(lower(trim(educati
 FROM cur WHERE {_OUTCOME_SQL} IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def contacts_current_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored version of each contact, and whether it is the current one, to audit corrections.
+
+    Copies collapse before the window, so a contact has only its versions there.
+    """
+    versions = contacts(spark, tables_dir).dropDuplicates(["contact_id", "loaded_at"])
+    latest = F.max("loaded_at").over(Window.partitionBy("contact_id"))
+    return versions.withColumn("is_current", F.col("loaded_at") == latest)
+
+
+CONTACTS_CURRENT_HISTORY_SQL = """
+SELECT *, loaded_at = max(loaded_at) OVER (PARTITION BY contact_id) AS is_current FROM (
+  SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY contact_id, loaded_at) = 1)
+"""

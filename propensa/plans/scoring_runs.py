@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from propensa.operators import evaluation as E
 from propensa.operators import frames
+from propensa.plans.common import MODEL_FEATURES, contacts, current_contacts
 from propensa.sources.csv_io import csv_export, csv_schema
 from propensa.sources.tables import read_table
 from propensa.sources.workspace import fresh_path
@@ -234,3 +235,38 @@ def exported_campaigns_schema(spark: SparkSession, tables_dir: str) -> DataFrame
     path = fresh_path(spark, "exports", "campaigns")
     csv_export(read_table(spark, tables_dir, "campaigns"), path)
     return csv_schema(spark, path)
+
+
+def calibration_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean P(yes) against the observed subscription rate per model and data set, in ten score bins."""
+    return E.calibration(_scores(spark, tables_dir), GROUP, _p_yes(), F.col("label"), bins=10)
+
+
+CALIBRATION_BY_MODEL_SQL = """
+WITH s AS (SELECT model, dataset, label, probability[2] AS score,
+                  least(10, 1 + CAST(floor(10 * probability[2]) AS INTEGER)) AS bin FROM model_scores),
+g AS (SELECT DISTINCT model, dataset FROM model_scores)
+SELECT g.model, g.dataset, CAST(b.bin AS INTEGER) AS bin, count(s.score) AS n, avg(s.score) AS mean_score,
+       avg(CASE WHEN s.label = 1 THEN 1.0 WHEN s.label IS NOT NULL THEN 0.0 END)::DOUBLE AS observed_rate
+FROM g CROSS JOIN range(1, 11) b(bin)
+LEFT JOIN s ON s.model = g.model AND s.dataset = g.dataset AND s.bin = b.bin AND s.score IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def misclassified_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every wrong prediction with the contact's current attributes, to see whom each model misjudges."""
+    wrong = frames.filter_expr(_scores(spark, tables_dir), "label <> prediction").select(
+        "score_id", "model", "dataset", "contact_id",
+        F.when(F.col("prediction") == 1, "false positive").otherwise("false negative").alias("error"), _p_yes().alias("score"))
+    current = current_contacts(contacts(spark, tables_dir).select("contact_id", "loaded_at", *MODEL_FEATURES))
+    return wrong.join(current, "contact_id", "left").select(*wrong.columns, *MODEL_FEATURES)
+
+
+MISCLASSIFIED_CONTACTS_SQL = f"""
+WITH cur AS (SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY loaded_at DESC) = 1)
+SELECT s.score_id, s.model, s.dataset, s.contact_id,
+       CASE WHEN s.prediction = 1 THEN 'false positive' ELSE 'false negative' END AS error, s.probability[2] AS score,
+       {", ".join("cur." + c for c in MODEL_FEATURES)}
+FROM model_scores s LEFT JOIN cur USING (contact_id) WHERE s.label <> s.prediction
+"""

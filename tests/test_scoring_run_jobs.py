@@ -21,6 +21,8 @@ CASES = [
     ("decode_prediction", S.decode_prediction, S.DECODE_PREDICTION_SQL),
     ("class_score", S.class_score, S.CLASS_SCORE_SQL),
     ("misclassified_scores", S.misclassified_scores, S.MISCLASSIFIED_SCORES_SQL),
+    ("misclassified_contacts", S.misclassified_contacts, S.MISCLASSIFIED_CONTACTS_SQL),
+    ("calibration_by_model", S.calibration_by_model, S.CALIBRATION_BY_MODEL_SQL),
 ]
 
 
