@@ -25,18 +25,39 @@ from propensa.llm.words import Words
 SAMPLES = 128
 PIECE = 8  # bytes after which a word is cut, so that texts without gaps have terms as well
 
-# Draws come from a pool; which one a word gets in a sample is up to their hash.
-_POOL = 1 << 14
-_TURNS = stir(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_TURNS = stir(np.arange(1, SAMPLES + 1, dtype=np.uint64) * _SPREAD) | np.uint64(1)
 
+# Words that are ranked together, so that their numbers stay in the processor's cache.
+_TOGETHER = 1 << 13
 
-def _pool() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    draw = np.random.default_rng(20)
-    r, c, b = draw.gamma(2, 1, _POOL), draw.gamma(2, 1, _POOL), draw.random(_POOL)
-    return r.astype(np.float32), np.log(c).astype(np.float32), b.astype(np.float32)
 
+def _uniform(bits: np.ndarray, width: int) -> np.ndarray:
+    """Whole numbers below 2**width as numbers above 0 and up to 1."""
+    return (bits.astype(np.float32) + np.float32(0.5)) * np.float32(0.5**width)
 
-_R, _LOG_C, _B = _pool()
+
+def _draws(mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two Gamma(2, 1) values, of the second one the logarithm, and a uniform one from the hash of a word in a sample."""
+    more = stir(mixed * _SPREAD)
+    low, high = mixed.astype(np.uint32), (mixed >> np.uint64(32)).astype(np.uint32)
+    r = -np.log(_uniform(high >> np.uint32(8), 24) * _uniform(low >> np.uint32(8), 24))
+    c = -np.log(_uniform((more >> np.uint64(40)).astype(np.uint32), 24)
+                * _uniform((more >> np.uint64(16)).astype(np.uint32) & np.uint32(0xFFFFFF), 24))
+    b = _uniform(((high & np.uint32(0xFF)) << np.uint32(16)) | (more.astype(np.uint32) & np.uint32(0xFFFF)), 24)
+    least = np.float32(0.5**24)  # what rounding to 0 stands for
+    return np.maximum(r, least), np.log(np.maximum(c, least)), b
+
+
+def _ranks(code: np.ndarray, weight: np.ndarray, turn: np.uint64) -> np.ndarray:
+    """For words of some (logarithmic) weight their rank in a sample, and in the lower half a mark of word and level."""
+    mixed = stir(code * turn)
+    r, log_c, b = _draws(mixed)
+    level = np.floor(weight / r + b)
+    rank = (log_c - r * (level - b + 1)).view(np.int32)
+    rank ^= (rank >> 31) & 0x7FFFFFFF  # float order as integer order
+    mark = (mixed >> np.uint64(16)).astype(np.uint32) + level.astype(np.int32).view(np.uint32) * np.uint32(0x9E3779B1)
+    return (rank.astype(np.int64) << 32) | mark
 
 
 def fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,18 +72,20 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     out, some = np.zeros((len(offsets) - 1, SAMPLES), np.uint16), np.diff(words.bounds) > 0
     if not len(first):
         return out, some
-    weight = np.log(np.add.reduceat(size, first)).astype(np.float32)
-    code, owner = code[first], owner[first]
+    size, code, owner = np.add.reduceat(size, first), code[first], owner[first]
     starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+
+    # a word that weighs the same in several texts has the same rank there
+    order = np.lexsort((size, code))
+    new = np.append(True, (np.diff(code[order]) != 0) | (np.diff(size[order]) != 0))
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    code, weight = code[order][new], np.log(size[order][new]).astype(np.float32)
+    ranks = np.empty(len(code), np.int64)
     for k, turn in enumerate(_TURNS):
-        mixed = code * turn
-        draw = (mixed >> np.uint64(50)).view(np.int64)
-        r, b = _R[draw], _B[draw]
-        level = np.floor(weight / r + b)
-        rank = (_LOG_C[draw] - r * (level - b + 1)).view(np.int32)
-        rank ^= (rank >> 31) & 0x7FFFFFFF  # float order as integer order
-        mark = (mixed >> np.uint64(18)).astype(np.uint32) + level.astype(np.int32).view(np.uint32) * np.uint32(0x9E3779B1)
-        least = np.minimum.reduceat((rank.astype(np.int64) << 32) | mark, starts)
+        for i in range(0, len(code), _TOGETHER):
+            ranks[i : i + _TOGETHER] = _ranks(code[i : i + _TOGETHER], weight[i : i + _TOGETHER], turn)
+        least = np.minimum.reduceat(ranks[which], starts)
         out[some, k] = (stir(least.view(np.uint64) & np.uint64(0xFFFFFFFF)) >> np.uint64(48)).astype(np.uint16)
     return out, some
 

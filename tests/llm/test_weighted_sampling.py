@@ -52,3 +52,16 @@ def test_likeness_estimates_generalised_jaccard():
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.06
     same, has = _of([b"a b", b"b  a", b"", b" "])
     assert (same[0] == same[1]).all() and list(likeness(same[:3], has[:3], same[1:], has[1:])) == [1, 0, 1]
+
+
+def test_likeness_of_texts_with_many_distinct_words():
+    # three pairs of texts: many common words and 100,000 and more that occur once
+    draw = np.random.default_rng(6)
+    errors = []
+    for turn in range(3):
+        common = [f"{turn}c{i:x}" for i in range(3000)] * 40
+        rare = [f"{turn}r{i:x}" for i in draw.permutation(150_000)]
+        a, b = " ".join(common + rare[:110_000]), " ".join(common + rare[40_000:])
+        (pa, pb), (ha, hb) = _of([a.encode(), b.encode()])
+        errors.append(likeness(pa[None], np.array([ha]), pb[None], np.array([hb]))[0] - similarity(a, b))
+    assert abs(np.mean(errors)) < 0.06
