@@ -76,11 +76,11 @@ def sources_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pieces_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Subword pieces of each document and the scores of its best segmentations, with the decoded text's digest."""
+    """The best segmentations of each document into subword pieces and their scores, with the decoded text's digest."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     out = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents"), model), model)
     return out.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
-                      "scores", F.sha2("text", 256).alias("text_sha256"))
+                      "ids", "next_ids", "scores", F.sha2("text", 256).alias("text_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,7 @@ class PieceModel:
         self.trie = PieceTrie(self.pieces)
         self.letters = {p for p in self.pieces if len(p) == 1}
         self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.chosen: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
 
     def edges(self, unit: str, end: int) -> Iterator[tuple[int, float]]:
         """Where pieces that end at ``end`` start, and their scores."""
@@ -206,29 +208,44 @@ class PieceModel:
                 heapq.heappush(queue, (round(-best[start] - score, 6), start, tie, score, (unit[start:at], pieces)))
         return out
 
-    def encode_all(self, texts: list[str], n: int = BEST) -> list[tuple[bytes, list[float]]]:
-        """For each text the ids of its best segmentation and the scores of the ``n`` best ones."""
+    def choices(self, unit: str, n: int) -> list[tuple[float, bytes]]:
+        """The ``n`` best segmentations of a unit: how far each is behind the best one, and its ids."""
+        found = self.chosen.get((unit, n))
+        if found is None:
+            best = self.n_best(unit, n)
+            found = self.chosen[unit, n] = [(best[0][0] - score, np.array(ids, "<u4").tobytes()) for score, ids in best]
+        return found
+
+    def encode_all(self, texts: list[str], n: int = BEST) -> list[tuple[list[bytes], list[float]]]:
+        """For each text the ids of its ``n`` best segmentations and their scores."""
         units = [_UNIT.findall(SPACE + t.replace(SPACE, OWN_SPACE_SIGN).replace(" ", SPACE)) if t else [] for t in texts]
         distinct = set().union(*units)
         new = distinct - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
+            self.chosen.clear()
             new = distinct
         self.known.update(self.segment_all(list(new)))
         return [self._joined(x, n) for x in units]
 
-    def _joined(self, units: list[str], n: int) -> tuple[bytes, list[float]]:
+    def _joined(self, units: list[str], n: int) -> tuple[list[bytes], list[float]]:
         known, distinct = self.known, set(units)
         found = [known[u] for u in units]
         # a segmentation among the n best differs from the best one only where the next choice is closest
         close = heapq.nsmallest(n - 1, distinct, key=lambda u: (known[u][2], u))
-        behind = [0.0]
+        ways: list[tuple[float, tuple[tuple[int, bytes], ...]]] = [(0.0, ())]  # how far behind, and ids by unit
         for unit in close:
-            losses = [known[unit][1] - score for score, _ in self.n_best(unit, n)]
+            choices, place = self.choices(unit, n), -1
             for _ in range(min(units.count(unit), n - 1)):
-                behind = heapq.nsmallest(n, (a + b for a in behind for b in losses))
-        total = sum(x[1] for x in found)
-        return b"".join([x[0] for x in found]), [total - b for b in behind]
+                place = units.index(unit, place + 1)
+                ways = heapq.nsmallest(n, ((a + b, (*chosen, (place, ids))) for a, chosen in ways for b, ids in choices),
+                                       key=itemgetter(0))
+        total, parts, whole = sum(x[1] for x in found), [x[0] for x in found], []
+        for _, chosen in ways:
+            for place, ids in chosen:  # every way sets the same units
+                parts[place] = ids
+            whole.append(b"".join(parts))
+        return whole, [total - behind for behind, _ in ways]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was cut into these pieces."""
@@ -243,8 +260,8 @@ def _model(path: str) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
-    """``doc_id``, ``ids`` of the best segmentation of each text (little-endian 32-bit integers) and the
-    ``scores`` of its ``n`` best ones, best first; fewer if there are no more.
+    """``doc_id``, ``ids`` of the best segmentation of each text (little-endian 32-bit integers), ``next_ids`` of
+    the next best ones and the ``scores`` of all ``n``, best first; fewer if there are no more.
 
     ``model_path`` must be readable in every task.  A null text counts as
     empty: no ids, one score of 0.
@@ -255,11 +272,12 @@ def encode_pieces(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
         for part in slices(batches):
             found = model.encode_all(part.column("text").to_pylist(), n)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), pa.array([x[0] for x in found], pa.binary()),
-                 pa.array([x[1] for x in found], pa.list_(pa.float64()))], ["doc_id", "ids", "scores"])
+                [part.column("doc_id").cast(pa.int64()), pa.array([x[0][0] for x in found], pa.binary()),
+                 pa.array([x[0][1:] for x in found], pa.list_(pa.binary())),
+                 pa.array([x[1] for x in found], pa.list_(pa.float64()))], ["doc_id", "ids", "next_ids", "scores"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        encoded, "doc_id long, ids binary, scores array<double>")
+        encoded, "doc_id long, ids binary, next_ids array<binary>, scores array<double>")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -271,5 +289,5 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
             texts = [model.decode(np.frombuffer(x.as_buffer(), "<u4")) for x in part.column("ids")]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
-    return encoded.select("doc_id", "ids", "scores").mapInArrow(
-        decoded, "doc_id long, ids binary, scores array<double>, text string")
+    return encoded.select("doc_id", "ids", "next_ids", "scores").mapInArrow(
+        decoded, "doc_id long, ids binary, next_ids array<binary>, scores array<double>, text string")

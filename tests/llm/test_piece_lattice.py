@@ -36,6 +36,27 @@ def test_n_best_equal_search_of_all(model):
         assert [s for s, _ in model.n_best(whole, 4)] == pytest.approx(want)
 
 
+def every_way(model, text):
+    """Scores of all segmentations of a short text by their ids."""
+    ways = [{(): 0.0}]
+    for end in range(1, len(text) + 1):
+        ways.append({(*ids, *model.ids(text[start:end])): s + score for start, score in model.edges(text, end)
+                     for ids, s in ways[start].items()})
+    return ways[-1]
+
+
+def test_ids_of_n_best_equal_search_of_all(spark, model):
+    rng = random.Random(11)
+    texts = ["".join(rng.choice("the  inga é😀s") for _ in range(rng.randint(1, 11))) for _ in range(60)] + ["in in in", "the the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in encode_pieces(docs, MODEL).collect():
+        every = every_way(model, SPACE + texts[row.doc_id].replace(" ", SPACE))
+        got = [tuple(np.frombuffer(ids, "<u4").tolist()) for ids in [row.ids, *row.next_ids]]
+        assert len(set(got)) == len(got) == min(4, len(every))
+        assert row.scores == pytest.approx([every[ids] for ids in got])
+        assert row.scores == pytest.approx(sorted(every.values(), reverse=True)[:4])
+
+
 def test_units_side_by_side_equal_single_ones(model):
     rng = random.Random(8)
     units = {SPACE * rng.randint(0, 3) + "".join(rng.choice("theingasqu-1é中") for _ in range(rng.randint(1, 60))) for _ in range(3000)}
