@@ -6,12 +6,14 @@ look.  A window slides over each candidate string; the Shannon entropy of its
 characters is kept up to date from the counts of the character that enters and
 the one that leaves.  The limit depends on the class of characters, as sixteen
 digits can hold less than 64.  An allow-list suppresses strings that look random
-but are harmless.
+but are harmless.  Names, paths and other credentials that a string is joined to
+are cut off first, so that they change neither its class nor the verdict.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -47,10 +49,18 @@ class CharacterClass:
     bits: float
 
 
+# In this order; what one has found is cut out before the next one looks.
 CLASSES = (
-    CharacterClass("random_hex", r"(?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_=-])", 3.0),
-    CharacterClass("random_text", r"[A-Za-z0-9+/_=-]{20,}", 3.85),
+    CharacterClass("random_hex", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{20,}(?![A-Za-z0-9])", 3.0),
+    CharacterClass("random_text", r"[A-Za-z0-9+/_-]{20,}=*", 3.85),
+    # next to a harmless word that suppressed the whole string
+    CharacterClass("random_text", r"[A-Za-z0-9]{20,}", 3.85),
+    # too short without the name before it
+    CharacterClass("random_text", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?:[A-Za-z0-9+/_-]{0,19}+=++)++"
+                                  r"[A-Za-z0-9+/_-]{0,19}+(?![A-Za-z0-9+/_-])", 3.85),
 )
+_ANY_CLASS = r"[A-Za-z0-9+/_=-]{20}"
+_NAME = r"^[A-Za-z0-9+/_-]*+=++(?=.)"
 
 # Harmless strings: plain words, numbers and rulers, UUIDs, placeholders, paths of plain words.
 ALLOWED = (
@@ -114,21 +124,43 @@ def base_spans(text: Column) -> Column:
 
 
 def random_spans(text: Column, base: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
-    """Spans of strings that look random, lie apart from the ``base`` spans and are not ``allowed``."""
+    """Spans of strings that look random and are not ``allowed``, in what the ``base`` spans leave of the text."""
 
-    def spans(rank: int, kind: CharacterClass, taken: Column) -> Column:
+    def spans(left: Column, rank: int, kind: CharacterClass) -> Column:
         def counts(x: Column) -> Column:
-            apart = ~F.exists(taken, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+            value, harmful = F.regexp_replace(x["found"], _NAME, ""), F.lit(True)
             for harmless in allowed:
-                apart &= ~x["found"].rlike(harmless)
-            return F.when(apart, _entropy(x["found"]) >= kind.bits).otherwise(F.lit(False))
+                harmful &= ~value.rlike(harmless)
+            return F.when(harmful, _entropy(x["found"]) >= kind.bits).otherwise(F.lit(False))
 
-        found = F.filter(_matches(F.coalesce(text, F.lit("")), kind.regex), counts)
-        return F.transform(found, lambda x: _span(x, rank, kind.kind))
+        return F.transform(F.filter(_matches(left, kind.regex), counts), lambda x: _span(x, rank, kind.kind))
 
-    first, second = CLASSES
-    strict = spans(len(BASE_PATTERNS), first, base)
-    return F.concat(strict, spans(len(BASE_PATTERNS) + 1, second, F.concat(base, strict)))
+    def search(left: Column, at: int) -> Column:
+        found = spans(left, len(BASE_PATTERNS) + at, CLASSES[at])
+        if at == len(CLASSES) - 1:
+            return found
+        return _once(found, lambda x: F.concat(x, _once(_blanked(left, x), lambda rest: search(rest, at + 1))))
+
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+    return F.when(text.rlike(_ANY_CLASS), _once(_blanked(text, base), lambda left: search(left, 0))).otherwise(none)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces instead of the ascending ``spans``, which may overlap."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
+
+    def blank(state: Column, x: Column) -> Column:
+        begin, end = F.greatest(state["at"], x["start"]), F.greatest(state["at"], x["end"])
+        return F.struct(end.alias("at"), F.concat(
+            state["kept"], F.substring(text, state["at"] + 1, begin - state["at"]), F.repeat(F.lit(" "), end - begin)).alias("kept"))
+
+    rest = lambda state: F.concat(state["kept"], F.substring(text, state["at"] + 1, F.char_length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, blank, rest)).otherwise(text)
 
 
 def _span(x: Column, rank: int, kind: str) -> Column:

@@ -60,3 +60,24 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
     assert found.clean == ("é key # then Donaudampfschifffahrtsgesellschaft and 123e4567-e89b-12d3-a456-426614174000 "
                            "---------------------------- # #")
     assert none.more == [] and none.clean is None
+
+
+def test_joined_strings_are_cut_before_they_are_judged(spark):
+    rng = random.Random(3)
+    draw = lambda letters, n: "".join(rng.sample(letters * 2, n))
+    upper, lower = (lambda: draw("0123456789ABCDEF", 32)), (lambda: draw("0123456789abcdef", 24))
+    mixed = lambda n: draw("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", n)
+    key = "AKIA" + "Q7" * 8
+    cases = [(before, value, after) for before, value, after in [
+        ("id=", upper(), ""), ("SESSION=", upper(), ""), ("hash=", lower(), ""), ("v/", upper(), "/raw"), ("a-", lower(), "_b"),
+        (key + "/", mixed(40), ""), ("EXAMPLE_KEY=", mixed(32), ""), ("example/", mixed(32), ""), ("EXAMPLE_ID=", upper(), ""),
+        ("k=", mixed(10) + "+" + mixed(12) + "==", ""), ("", "sessid=" + mixed(16), ""), ("", mixed(18) + "==", "")]]
+    harmless = ["id=123e4567-e89b-12d3-a456-426614174000", "max_connections_v2_x9=100", "key=changeme-kJ8sQz1L-mX9v", "a/b/c=" + "word/" * 9]
+    rows = spark.createDataFrame([("é " + "".join(c) + " end",) for c in cases] + [(h,) for h in harmless], "text string")
+    rows = rows.withColumn("base", secrets.base_spans(F.col("text")))
+    rows = rows.withColumn("more", secrets.random_spans(F.col("text"), F.col("base")))
+    rows = rows.withColumn("clean", secrets.without_spans(F.col("text"), F.array_sort(F.concat("base", "more")), "#")).collect()
+    for row, (before, value, after) in zip(rows, cases, strict=False):
+        assert value not in row.clean and row.clean.endswith("#" + after + " end"), row.clean
+        assert value in [text.lstrip("/") for text in (row.text[s.start : s.end] for s in row.more)], (before, row.more)
+    assert [r.clean for r in rows[len(cases) :]] == harmless
