@@ -16,6 +16,7 @@ from propensa.llm.quality import GOOD, fit_quality
 from propensa.llm.recompression import remove_repeated_words
 from propensa.llm.suffix_dedup import remove_repeats
 from propensa.llm.token_files import read_token_files, write_token_files
+from propensa.llm.warc import read_warc, write_warc
 from propensa.llm.weighted_sampling import edited_fingerprints
 from propensa.sources.tables import read_table
 
@@ -94,3 +95,9 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     # keys are ids where those are unique; elsewhere the group is named by its first row's id
     ids = found.select(F.col("row_key").alias("root"), F.col("doc_id").alias("component_id"))
     return found.join(ids, "root").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
+def pages_archived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All web pages written to WARC archives and read back: payload sizes and digests, and which page holds a payload."""
+    path = write_warc(read_table(spark, tables_dir, "pages"))
+    return read_warc(spark, path, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
