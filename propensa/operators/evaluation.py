@@ -228,3 +228,20 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], k: int, ra
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k).withColumn(
         rank_col, F.col(rank_col).cast("int")
     )
+
+
+def top_part(df: DataFrame, group: str, score: str, key: str, parts: int = 10) -> DataFrame:
+    """The best-scored rows of each group: one of ``parts``, rounded up, ties by ascending ``key`` (unique).
+
+    The score at which to cut comes from running sums over distinct scores.
+    Only rows tied at the cut are then ordered by key, also in ranges, so no task
+    sorts a whole group.
+    """
+    cum = running_sums(df.groupBy(group, score).agg(F.count("*").alias("n")), [group], score, ["n"])
+    sizes = df.groupBy(group).agg(F.ceil(F.count("*") / parts).alias("__top"))
+    cut = cum.join(sizes, group).filter((F.col("cum_n") >= F.col("__top")) & (F.col("cum_n") - F.col("n") < F.col("__top")))
+    cut = cut.select(group, F.col(score).alias("__cut"), (F.col("__top") - F.col("cum_n") + F.col("n")).alias("__short"))
+    placed = df.join(cut, group)
+    tied = placed.filter(F.col(score) == F.col("__cut")).withColumn("__one", F.lit(1))
+    kept = running_sums(tied, [group], key, ["__one"], descending=False).filter(F.col("cum___one") <= F.col("__short"))
+    return placed.filter(F.col(score) > F.col("__cut")).select(df.columns).unionByName(kept.select(df.columns))

@@ -66,16 +66,11 @@ class FeatureChain:
     categorical: list[str]
     numeric: list[str]
 
-    @property
-    def indexer(self) -> StringIndexerModel:
-        return next(s for s in self.model.stages if isinstance(s, StringIndexerModel))
-
     @property
     def levels(self) -> dict[str, list[str]]:
         """Learned levels of each categorical feature, in index order."""
-        if not self.categorical:
-            return {}
-        return dict(zip(self.categorical, [list(x) for x in self.indexer.labelsArray]))
+        indexers = [s for s in self.model.stages if isinstance(s, StringIndexerModel)]
+        return dict(zip(self.categorical, [list(labels) for s in indexers for labels in s.labelsArray]))
 
     @property
     def slot_names(self) -> list[str]:
@@ -93,19 +88,29 @@ class FeatureChain:
         return out.drop(*helpers)
 
 
-def fit_levels(rows: DataFrame, categorical: list[str]) -> FeatureChain:
-    """Only the chain's first part, from values to the indexes ``<feature>__idx``, fitted in one scan."""
+def fit_levels(rows: DataFrame, categorical: list[str], weight: str | None = None) -> FeatureChain:
+    """Only the chain's first part, from values to the indexes ``<feature>__idx``, fitted in one scan.
+
+    With a ``weight`` column, a row counts that many times for a level's frequency.
+    """
     norm = normaliser(categorical)
-    indexer = StringIndexer(
-        inputCols=[_lvl(c) for c in categorical],
-        outputCols=[_idx(c) for c in categorical],
-        stringOrderType="frequencyDesc",
-        handleInvalid="keep",
-    ).fit(norm.transform(rows))
-    return FeatureChain(model=PipelineModel(stages=[norm, indexer]), categorical=list(categorical), numeric=[])
+    if weight:
+        labels = {c: [] for c in categorical}
+        for row in level_index(rows, categorical, weight=weight).orderBy("feature", "idx").collect():  # a row a level
+            labels[row["feature"]].append(row["value"])
+        indexers = [StringIndexerModel.from_labels(labels[c], _lvl(c), _idx(c), handleInvalid="keep") for c in categorical]
+    else:
+        indexers = [StringIndexer(
+            inputCols=[_lvl(c) for c in categorical],
+            outputCols=[_idx(c) for c in categorical],
+            stringOrderType="frequencyDesc",
+            handleInvalid="keep",
+        ).fit(norm.transform(rows))]
+    return FeatureChain(model=PipelineModel(stages=[norm, *indexers]), categorical=list(categorical), numeric=[])
 
 
-def fit_feature_chain(rows: DataFrame, categorical: list[str], numeric: list[str], scaled: bool = True) -> FeatureChain:
+def fit_feature_chain(rows: DataFrame, categorical: list[str], numeric: list[str], scaled: bool = True,
+                      weight: str | None = None) -> FeatureChain:
     """Fit the encoding chain on ``rows``, without its last stage unless ``scaled``.
 
     Three small scans fit the indexer, the encoder sizes and the scaler; the
@@ -114,21 +119,21 @@ def fit_feature_chain(rows: DataFrame, categorical: list[str], numeric: list[str
     stages = []
     staged = rows
     if categorical:
-        norm, indexer = fit_levels(rows, categorical).model.stages
-        ks = [len(lbls) for lbls in indexer.labelsArray]
+        levels = fit_levels(rows, categorical, weight)
+        ks = [len(x) for x in levels.levels.values()]
         clamp = SQLTransformer(
             statement="SELECT *, "
             + ", ".join(f"CAST(least(`{_idx(c)}`, {k - 1}) AS DOUBLE) AS `{_cat(c)}`" for c, k in zip(categorical, ks))
             + " FROM __THIS__"
         )
-        staged = clamp.transform(indexer.transform(norm.transform(rows)))
+        staged = clamp.transform(levels.model.transform(rows))
         encoder = OneHotEncoder(
             inputCols=[_cat(c) for c in categorical],
             outputCols=[_vec(c) for c in categorical],
             dropLast=True,
         ).fit(staged)
         staged = encoder.transform(staged)
-        stages += [norm, indexer, clamp, encoder]
+        stages += [*levels.model.stages, clamp, encoder]
     assembler = VectorAssembler(
         inputCols=[_vec(c) for c in categorical] + list(numeric), outputCol=RAW, handleInvalid="keep"
     )
@@ -156,17 +161,17 @@ def label_index(df: DataFrame, col: str, positive: str | None = None, negative:
     return model.transform(df)
 
 
-def level_index(rows: DataFrame, categorical: list[str], missing: str = "unknown") -> DataFrame:
-    """feature, value, n, idx: each feature's levels by descending count, ties by value.
+def level_index(rows: DataFrame, categorical: list[str], missing: str = "unknown", weight: str | None = None) -> DataFrame:
+    """feature, value, n, idx: each feature's levels by descending count (or sum of ``weight``), ties by value.
 
     The same order ``StringIndexer`` uses, computed as a grouped count plus a
     ranking window over the (small) table of levels.
     """
-    long = rows.select(F.inline(F.array(*[
+    long = rows.select(F.lit(1).alias("weight") if weight is None else F.col(weight).alias("weight"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.coalesce(F.lower(F.trim(F.col(c))), F.lit(missing)).alias("value"))
         for c in categorical
     ])))
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = long.groupBy("feature", "value").agg(F.sum("weight").alias("n"))
     w = Window.partitionBy("feature").orderBy(F.desc("n"), F.asc("value"))
     return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
 

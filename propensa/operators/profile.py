@@ -293,11 +293,9 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
     grid_rows = []
     for c in cols:
         mn, mx = ranges[c]
-        if mn is None:
-            continue
-        w = (mx - mn) / bins
-        for b in range(1, bins + 1):
-            grid_rows.append((c, b, mn + (b - 1) * w, mn + b * w))
+        for b in range(1, bins + 1):  # a column without values has bins without bounds
+            lo, hi = (None, None) if mn is None else (mn + (b - 1) * (mx - mn) / bins, mn + b * (mx - mn) / bins)
+            grid_rows.append((c, b, lo, hi))
     grid = spark.createDataFrame(grid_rows, "feature string, bin int, lo double, hi double")
     out = F.broadcast(grid).join(counts, ["feature", "bin"], "left")
     return out.select("feature", "bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

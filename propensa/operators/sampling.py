@@ -147,20 +147,21 @@ def sample_with_replacement(df: DataFrame, rate: float, seed: int, key: list[str
     Poisson(rate / m) parts (exact, as sums of independent Poisson draws are
     Poisson), so the threshold table stays small for any rate.
     """
-    base, u, extra = _row_draw(df, f"{salt}:{seed}", key)
-    if rate <= MAX_PART_RATE:
-        counted = base.withColumn("__k", poisson_count(u, rate))
-    else:
-        parts = math.ceil(rate / MAX_PART_RATE)
-        keys = _key_columns(base, key)
-        split = base.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        draw = poisson_count(uniform(f"{salt}:{seed}", *keys, F.col("__part")), rate / parts)
-        counted = split.withColumn("__k", draw).drop("__part")
-    counted = counted.filter(F.col("__k") > 0)
+    base, extra = (df, []) if key else (with_copy_ordinal(df), ["__copy"])
+    counted = base.withColumn("__k", _times_drawn(rate, f"{salt}:{seed}", _key_columns(base, key))).filter(F.col("__k") > 0)
     out = counted.withColumn("__rep", F.explode(F.sequence(F.lit(1), F.col("__k"))))
     return out.drop("__k", "__rep", *extra)
 
 
+def _times_drawn(rate: float, salt: str, keys: list[Column]) -> Column:
+    """The Poisson(rate) draw of a row."""
+    if rate <= MAX_PART_RATE:
+        return poisson_count(uniform(salt, *keys), rate)
+    parts = math.ceil(rate / MAX_PART_RATE)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(parts - 1)), F.lit(0),
+                       lambda drawn, part: drawn + poisson_count(uniform(salt, *keys, part), rate / parts))
+
+
 def oversample_minority(df: DataFrame, outcome: Column, seed: int = 1, key: list[str] | None = None,
                         negative: str = "no", positive: str = "yes") -> DataFrame:
     """All majority rows once plus a Poisson(ratio) resample of each minority row.
@@ -175,6 +176,20 @@ def oversample_minority(df: DataFrame, outcome: Column, seed: int = 1, key: list
     return major.unionByName(sample_with_replacement(minor, float(imb.ratio), seed, key=key, salt="oversample"))
 
 
+def oversampling_weights(df: DataFrame, outcome: Column, key: list[str], seed: int = 1, negative: str = "no",
+                         positive: str = "yes", weight: str = "weight") -> DataFrame:
+    """The rows that ``oversample_minority`` gives with ``key``, each once, with the number of its copies as ``weight``.
+
+    Whatever takes weights learns the same from them, and nothing is copied,
+    sorted or shuffled.
+    """
+    labelled = df.filter(outcome.isin(negative, positive))
+    imb = imbalance(labelled, outcome, negative, positive)
+    drawn = _times_drawn(float(imb.ratio), f"oversample:{seed}", [F.col(k) for k in key])
+    weighted = labelled.withColumn(weight, F.when(outcome == imb.minor, drawn).otherwise(1).cast("double"))
+    return weighted.filter(F.col(weight) > 0)
+
+
 def undersample_majority(df: DataFrame, outcome: Column, seed: int, key: list[str] | None = None,
                          negative: str = "no", positive: str = "yes") -> DataFrame:
     """All minority rows once plus each majority row kept with probability 1 / ratio."""

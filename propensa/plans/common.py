@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from propensa.functions.columns import labelled_outcome
 from propensa.operators.frames import latest_version
-from propensa.sources.tables import read_table
+from propensa.sources.tables import read_table, table_path
 from propensa.sources.workspace import fresh_path
 
 # Numeric call attributes profiled by the reports, in report order.
@@ -63,9 +63,10 @@ def label_col() -> F.Column:
 
 def table_version(spark: SparkSession, tables_dir: str, name: str) -> tuple:
     """What tells one state of a stored table from another: its files, their sizes and their times."""
-    files = read_table(spark, tables_dir, name).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+    # without their content, this only lists the files
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(tables_dir, name))
+    of_file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(of_file)).first())
 
 
 _MODEL_ROWS: dict[tuple, str] = {}

@@ -13,7 +13,7 @@ from propensa.sources.tables import CAMPAIGN_TABLES
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in CAMPAIGN_TABLES:
+    for t in [*CAMPAIGN_TABLES, "prospect_results"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t + '.parquet')}')")
     return con
 

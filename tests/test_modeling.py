@@ -105,3 +105,23 @@ def test_score_new_and_top_prospects(spark, sf001):
 def test_export_scored_csv_round_trip(spark, sf001, odd_dir):
     assert_same(MD.export_scored_csv(spark, sf001), MD.EXPORT_SCORED_CSV_SQL, sf001)
     assert_same(MD.export_scored_csv(spark, odd_dir), MD.EXPORT_SCORED_CSV_SQL, odd_dir)
+
+
+def test_weights_teach_the_same_as_copies(spark, sf001):
+    train, test = MD.holdout_split(MD.labelled_model_rows(spark, sf001))
+    copied = MD.sampling.oversample_minority(train, MD.outcome_col(), MD.REBALANCE_SEED, key=["contact_id"])
+    weighted = MD.rebalance(train)
+    assert weighted.agg(F.sum("weight")).first()[0] == copied.count()
+    a = MD.FT.fit_feature_chain(copied, MD.MODEL_CATEGORICAL, MD.MODEL_NUMERIC)
+    b = MD.FT.fit_feature_chain(weighted, MD.MODEL_CATEGORICAL, MD.MODEL_NUMERIC, weight="weight")
+    assert a.levels == b.levels
+    of_copies, of_weights = MD.M.logistic_fit(a.transform(copied)), MD.M.logistic_fit(b.transform(weighted), weight="weight")
+    assert all(abs(x - y) < 1e-3 for x, y in zip(of_copies.coefficients, of_weights.coefficients, strict=True))
+    assert abs(of_copies.intercept - of_weights.intercept) < 1e-3
+
+
+def test_large_rates_weigh_as_they_copy(spark):
+    df = spark.range(20_000).selectExpr("id AS contact_id", "IF(id % 200 = 0, 'yes', 'no') AS y")
+    copies = MD.sampling.oversample_minority(df, F.col("y"), key=["contact_id"]).groupBy("contact_id").count()
+    weights = MD.sampling.oversampling_weights(df, F.col("y"), ["contact_id"]).selectExpr("contact_id", "CAST(weight AS BIGINT)")
+    assert copies.exceptAll(weights).isEmpty() and weights.exceptAll(copies).isEmpty()
