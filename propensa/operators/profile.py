@@ -81,7 +81,8 @@ def missing_counts(df: DataFrame) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 
 
-def _numeric_aggs(cols: list[str]) -> list[Column]:
+def numeric_aggregates(cols: list[str]) -> list[Column]:
+    """``<statistic>__<column>`` for every one of ``STATS`` and each column."""
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
@@ -97,7 +98,7 @@ def _numeric_aggs(cols: list[str]) -> list[Column]:
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample stddev, min, max: one row per statistic, one double column per input."""
-    row = df.agg(*_numeric_aggs(cols))
+    row = df.agg(*numeric_aggregates(cols))
     structs = [
         F.struct(
             F.lit(s).alias("summary"),
@@ -112,7 +113,7 @@ def numeric_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per numeric column (all integer and floating columns by default):
     feature, count, mean, stddev, min, max."""
     cols = cols or numeric_columns(df)
-    row = df.agg(*_numeric_aggs(cols))
+    row = df.agg(*numeric_aggregates(cols))
     structs = [
         F.struct(
             F.lit(c).alias("feature"),
@@ -214,6 +215,12 @@ def crosstab_all(df: DataFrame, features: list[str], outcome: Column, negative:
     )
 
 
+def pearson(x: str, y: str) -> Column:
+    """Pearson r of two columns over rows where neither is null; null if one is constant or fewer than two rows remain."""
+    sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
+    return F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(sxy, F.sqrt(sxx * syy)))))
+
+
 def correlation_matrix(df: DataFrame, variables: list[tuple[str, Column]]) -> DataFrame:
     """Pearson r for every ordered pair of variables, diagonal included.
 

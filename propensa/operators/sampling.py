@@ -5,12 +5,12 @@ on a salt, the seed and the row itself, never on partitioning or task order, so
 results are identical on any cluster layout and a recomputed task redraws
 exactly what it drew before.
 
-Identical rows must still be drawn independently.  Rows that carry no key are
-therefore collapsed to ``(row, multiplicity)`` with a partial aggregate (copies
-merge inside each map task, so even a row repeated a billion times costs one
-shuffled record per task) and re-expanded with a copy ordinal that enters the
-hash.  A row with very many copies is expanded in bounded chunks spread over
-tasks, never in one task.
+Identical rows must still be drawn independently.  Where rows carry no key, those
+that repeat are therefore collapsed to ``(row, multiplicity)`` with a partial
+aggregate (copies merge inside each map task, so even a row repeated a billion
+times costs one shuffled record per task) and re-expanded with a copy ordinal
+that enters the hash.  A row with very many copies is expanded in bounded chunks
+spread over tasks, never in one task.  Rows without copies stay where they are.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from propensa.functions.hashing import poisson_count, uniform
 # Largest number of copies of one row expanded by a single task.
 COPY_CHUNK = 100_000
 
+# Repeated rows whose fingerprints all tasks get (16 bytes each).
+KNOWN_COPIES = 1_000_000
+
 # Largest Poisson rate drawn from one threshold table; larger rates are split into parts.
 MAX_PART_RATE = 64.0
 
@@ -52,7 +55,11 @@ def imbalance(df: DataFrame, outcome: Column, negative: str = "no", positive: st
         F.count_if(outcome == negative).alias("neg"),
         F.count_if(outcome == positive).alias("pos"),
     ).first()
-    neg, pos = int(row["neg"]), int(row["pos"])
+    return class_sizes(int(row["neg"]), int(row["pos"]), negative, positive)
+
+
+def class_sizes(neg: int, pos: int, negative: str = "no", positive: str = "yes") -> Imbalance:
+    """Majority and minority, given the number of rows of each class."""
     if neg == 0 or pos == 0:
         raise ValueError(f"both classes are needed to rebalance: {negative}={neg}, {positive}={pos}")
     if neg >= pos:
@@ -85,16 +92,20 @@ def imbalance_table(df: DataFrame, outcome: Column, negative: str = "no", positi
     )
 
 
-def with_copy_ordinal(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
-    """Every row once, plus ``__copy`` numbering identical rows 1..m.
+def _fingerprint(df: DataFrame) -> DataFrame:
+    """Two hashes of the whole row, ``__a`` and ``__b``: equal rows share them, others practically never do."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return df.withColumns({"__a": F.xxhash64(*cols), "__b": F.xxhash64(F.lit("b"), *cols)})
 
-    Identical rows are combined map-side into ``(row, m)``; rows with at most
-    ``chunk`` copies are expanded where they land, bigger groups are first cut
-    into chunk descriptors that are redistributed, so each task expands at most
-    ``chunk`` copies of a row.
+
+def _numbered(grouped: DataFrame, chunk: int) -> DataFrame:
+    """Rows with their number of copies ``__m`` written out as ``__copy`` 1..m.
+
+    Rows with at most ``chunk`` copies are expanded where they land; bigger
+    groups are first cut into chunk descriptors that are redistributed, so each
+    task expands at most ``chunk`` copies of a row.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m"))
+    cols = [F.col(f"`{c}`") for c in grouped.columns if c != "__m"]
     small = grouped.filter(F.col("__m") <= chunk).select(
         *cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__m"))).alias("__copy")
     )
@@ -113,19 +124,26 @@ def with_copy_ordinal(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     return small.unionByName(big)
 
 
-def _row_draw(df: DataFrame, salt: str, key: list[str] | None) -> tuple[DataFrame, Column, list[str]]:
-    """Input with a uniform draw column expression; copies get independent draws."""
-    if key:
-        return df, uniform(salt, *[F.col(k) for k in key]), []
-    expanded = with_copy_ordinal(df)
-    u = uniform(salt, *[F.col(f"`{c}`") for c in df.columns], F.col("__copy"))
-    return expanded, u, ["__copy"]
+def with_copy_ordinal(df: DataFrame, chunk: int = COPY_CHUNK, known: int = KNOWN_COPIES) -> DataFrame:
+    """Every row once, plus ``__copy`` numbering identical rows 1..m and the row's fingerprint.
+
+    A first pass shuffles fingerprints only and finds those that repeat.  While
+    there are at most ``known`` of them, all tasks get them, and only rows
+    that do repeat are shuffled; beyond that all rows are.
+    """
+    marked = _fingerprint(df)
+    repeated = marked.groupBy("__a", "__b").agg(F.count(F.lit(1)).alias("__m")).filter("__m > 1").select("__a", "__b")
+    found = repeated.limit(known + 1).toArrow()
+    if found.num_rows <= known:
+        repeated = F.broadcast(df.sparkSession.createDataFrame(found, repeated.schema))
+    once = marked.join(repeated, ["__a", "__b"], "left_anti").withColumn("__copy", F.lit(1).cast("bigint"))
+    copies = marked.join(repeated, ["__a", "__b"], "left_semi")
+    grouped = copies.groupBy(*[F.col(f"`{c}`") for c in marked.columns]).agg(F.count(F.lit(1)).alias("__m"))
+    return once.select(*[F.col(f"`{c}`") for c in marked.columns], "__copy").unionByName(_numbered(grouped, chunk))
 
 
-def _key_columns(df: DataFrame, key: list[str] | None) -> list[Column]:
-    if key:
-        return [F.col(k) for k in key]
-    return [F.col(f"`{c}`") for c in df.columns if c != "__copy"] + [F.col("__copy")]
+# What tells a row without a key, and each of its copies, from all others.
+_COPY_KEY = ["__a", "__b", "__copy"]
 
 
 def sample_bernoulli(df: DataFrame, fraction: float, seed: int, key: list[str] | None = None,
@@ -135,8 +153,9 @@ def sample_bernoulli(df: DataFrame, fraction: float, seed: int, key: list[str] |
     With ``key`` (columns unique per row) no shuffle is needed; without it,
     identical rows are numbered first so each copy has its own draw.
     """
-    base, u, extra = _row_draw(df, f"{salt}:{seed}", key)
-    return base.filter(u < F.lit(float(fraction))).drop(*extra)
+    base = df if key else with_copy_ordinal(df)
+    kept = base.filter(uniform(f"{salt}:{seed}", *(key or _COPY_KEY)) < F.lit(float(fraction)))
+    return kept if key else kept.drop(*_COPY_KEY)
 
 
 def sample_with_replacement(df: DataFrame, rate: float, seed: int, key: list[str] | None = None,
@@ -147,13 +166,13 @@ def sample_with_replacement(df: DataFrame, rate: float, seed: int, key: list[str
     Poisson(rate / m) parts (exact, as sums of independent Poisson draws are
     Poisson), so the threshold table stays small for any rate.
     """
-    base, extra = (df, []) if key else (with_copy_ordinal(df), ["__copy"])
-    counted = base.withColumn("__k", _times_drawn(rate, f"{salt}:{seed}", _key_columns(base, key))).filter(F.col("__k") > 0)
-    out = counted.withColumn("__rep", F.explode(F.sequence(F.lit(1), F.col("__k"))))
-    return out.drop("__k", "__rep", *extra)
+    base = df if key else with_copy_ordinal(df)
+    counted = base.withColumn("__k", _times_drawn(rate, f"{salt}:{seed}", key or _COPY_KEY)).filter(F.col("__k") > 0)
+    out = counted.withColumn("__rep", F.explode(F.sequence(F.lit(1), F.col("__k")))).drop("__k", "__rep")
+    return out if key else out.drop(*_COPY_KEY)
 
 
-def _times_drawn(rate: float, salt: str, keys: list[Column]) -> Column:
+def _times_drawn(rate: float, salt: str, keys: list[str]) -> Column:
     """The Poisson(rate) draw of a row."""
     if rate <= MAX_PART_RATE:
         return poisson_count(uniform(salt, *keys), rate)
@@ -185,7 +204,7 @@ def oversampling_weights(df: DataFrame, outcome: Column, key: list[str], seed: i
     """
     labelled = df.filter(outcome.isin(negative, positive))
     imb = imbalance(labelled, outcome, negative, positive)
-    drawn = _times_drawn(float(imb.ratio), f"oversample:{seed}", [F.col(k) for k in key])
+    drawn = _times_drawn(float(imb.ratio), f"oversample:{seed}", key)
     weighted = labelled.withColumn(weight, F.when(outcome == imb.minor, drawn).otherwise(1).cast("double"))
     return weighted.filter(F.col(weight) > 0)
 
@@ -201,6 +220,17 @@ def undersample_majority(df: DataFrame, outcome: Column, seed: int, key: list[st
     return minor.unionByName(kept)
 
 
+def undersampled_sizes(df: DataFrame, outcome: Column, seed: int, imb: Imbalance) -> DataFrame:
+    """``outcome`` and ``n``: how many rows of each class ``undersample_majority`` keeps, given the classes' sizes.
+
+    One scan, in which only fingerprints are shuffled.
+    """
+    rows = _fingerprint(df).withColumn("outcome", outcome).filter(F.col("outcome").isin(imb.major, imb.minor))
+    copies = _numbered(rows.groupBy("outcome", "__a", "__b").agg(F.count(F.lit(1)).alias("__m")), COPY_CHUNK)
+    kept = (F.col("outcome") == imb.minor) | (uniform(f"undersample:{seed}", *_COPY_KEY) < F.lit(1.0 / imb.ratio))
+    return copies.filter(kept).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+
+
 def split_side(key: list[Column | str], weights: tuple[float, ...], names: tuple[str, ...], seed: int,
                salt: str = "split") -> Column:
     """The side each key falls on: ranges of one keyed uniform draw, in weight order.

@@ -390,34 +390,44 @@ def profile_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts), ``crosstab`` (labelled counts per categorical value and outcome),
     ``correlation`` (each pair once), ``histogram`` (ten equal-width bins) and
     ``downsample`` (class sizes after undersampling the majority).
+
+    The records are read three times: for all pairs of numeric attributes, each
+    attribute's own statistics and the classes' sizes; for all counts, whose
+    cells share one aggregate; and for the down-sample.
     """
-    df = contacts(spark, tables_dir)
-    parts = []
-    summary = profile.numeric_profile(df, NUMERIC_ATTRIBUTES)
-    parts.append(summary.select(F.lit("summary").alias("section"), "feature", F.inline(F.array(*[
-        F.struct(F.lit(s).alias("item"), F.col(s).cast("double").alias("value"))
-        for s in ("count", "mean", "stddev", "min", "max")
-    ]))))
-    freq = profile.value_counts(df, VALUE_COUNT_COLUMNS)
-    parts.append(freq.select(F.lit("frequency").alias("section"), "feature",
-                             F.coalesce("value", F.lit("<null>")).alias("item"), F.col("n").cast("double").alias("value")))
-    cross = profile.crosstab_all(labelled(df), CROSSTAB_FEATURES, outcome_col(), "no", "yes", value_of=clean)
-    parts.append(cross.select(F.lit("crosstab").alias("section"), "feature", F.inline(F.array(
-        F.struct(F.concat(F.coalesce("value", F.lit("<null>")), F.lit(":no")).alias("item"),
-                 F.col("n_neg").cast("double").alias("value")),
-        F.struct(F.concat(F.coalesce("value", F.lit("<null>")), F.lit(":yes")).alias("item"),
-                 F.col("n_pos").cast("double").alias("value")),
-    ))))
-    pairs = profile.correlation_pairs(profile.correlation_matrix(df, _correlation_variables()), CORRELATION_VARIABLES)
-    parts.append(pairs.select(F.lit("correlation").alias("section"), F.col("a").alias("feature"),
-                              F.col("b").alias("item"), F.col("r").alias("value")))
-    hist = profile.histogram(df, NUMERIC_ATTRIBUTES, bins=10)
-    parts.append(hist.select(F.lit("histogram").alias("section"), "feature", F.col("bin").cast("string").alias("item"),
-                             F.col("n").cast("double").alias("value")))
-    down = sampling.undersample_majority(df, outcome_col(), seed=1)
-    parts.append(down.groupBy(outcome_col().alias("item")).agg(F.count(F.lit(1)).cast("double").alias("value"))
-                 .select(F.lit("downsample").alias("section"), F.lit("outcome").alias("feature"), "item", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    df, outcome, text = contacts(spark, tables_dir), outcome_col(), lambda c: F.coalesce(c, F.lit("<null>"))
+    variables = _correlation_variables()
+    pairs = [(a, b, x, y) for i, (a, x) in enumerate(variables) for b, y in variables[: i + 1]]
+    pairs.append(("labelled", "labelled", *[F.when(outcome.isNotNull(), positive_indicator("y"))] * 2))
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), x.cast("double").alias("x"), y.cast("double").alias("y")) for a, b, x, y in pairs])))
+    numbers = long.groupBy("a", "b").agg(*profile.numeric_aggregates(["x"]), F.sum("x").alias("sum"), profile.pearson("x", "y").alias("r"))
+    numbers = {(r["a"], r["b"]): r for r in numbers.collect()}  # a row per pair of columns
+    own = {c: numbers[c, c].asDict() if (c, c) in numbers else dict.fromkeys([f"{s}__x" for s in profile.STATS]) | {"count__x": 0}
+           for c in NUMERIC_ATTRIBUTES}
+    lines = [("summary", c, s, None if own[c][f"{s}__x"] is None else float(own[c][f"{s}__x"])) for c in NUMERIC_ATTRIBUTES for s in profile.STATS]
+    lines += [("correlation", a, b, numbers[a, b]["r"] if (a, b) in numbers else None) for a, b, *_ in pairs if a != b]
+
+    def cell(section: str, feature: str, item: F.Column, yes: F.Column | None = None) -> F.Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(feature).alias("feature"), item.cast("string").alias("item"),
+                        (F.lit(None) if yes is None else yes).cast("int").alias("yes"))
+
+    cells = [cell("frequency", c, text(F.col(c).cast("string"))) for c in VALUE_COUNT_COLUMNS]
+    cells += [cell("crosstab", c, F.when(outcome.isNotNull(), text(clean(c))), outcome == "yes") for c in CROSSTAB_FEATURES]
+    cells += [cell("histogram", c, profile.bin_expr(F.col(c), own[c]["min__x"], own[c]["max__x"], 10)) for c in NUMERIC_ATTRIBUTES]
+    counted = df.select(F.lit(1).alias("n"), F.inline(F.array(*cells))).filter("item IS NOT NULL")
+    bins = spark.createDataFrame([("histogram", c, str(b), 0) for c in NUMERIC_ATTRIBUTES for b in range(1, 11)],
+                                 "section string, feature string, item string, n int")  # empty ones are reported, too
+    found = counted.unionByName(bins, allowMissingColumns=True).groupBy("section", "feature", "item").agg(
+        F.sum("n").cast("double").alias("n"), F.sum("yes").cast("double").alias("yes"))
+    one = lambda item, value: F.struct(item.alias("item"), value.alias("value"))
+    of_classes = F.array(one(F.concat("item", F.lit(":no")), F.col("n") - F.col("yes")), one(F.concat("item", F.lit(":yes")), F.col("yes")))
+    found = found.select("section", "feature", F.inline(
+        F.when(F.col("section") == "crosstab", of_classes).otherwise(F.array(one(F.col("item"), F.col("n"))))))
+
+    known = numbers["labelled", "labelled"] if numbers else {"count__x": 0, "sum": 0}
+    n_yes = int(known["sum"] or 0)
+    sizes = sampling.undersampled_sizes(df, outcome, 1, sampling.class_sizes(known["count__x"] - n_yes, n_yes))
+    sizes = sizes.select(F.lit("downsample").alias("section"), F.lit("outcome").alias("feature"), F.col("outcome").alias("item"),
+                         F.col("n").cast("double").alias("value"))
+    return found.unionByName(spark.createDataFrame(lines, found.schema)).unionByName(sizes)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from propensa.operators import profile, sampling
 from propensa.plans import profiling as P
+from propensa.plans.common import outcome_col
 from tests.oracle import assert_same
 
 CASES = [
@@ -59,3 +62,43 @@ def test_profile_report_sections(spark, sf001):
     minority = {r.outcome: r.n for r in P.outcome_share(spark, sf001).collect()}
     assert down["yes"] == minority["yes"]
     assert 0 < down["no"] < minority["no"]
+
+
+def test_profile_report_repeats_the_single_reports(spark, odd_dir):
+    report = P.profile_contacts(spark, odd_dir)
+    got = {(r.section, r.feature, r.item): r.value for r in report.collect()}
+    # one scan was made for the ranges; two are left, one for all cells and one for the down-sample
+    assert report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("FileScan parquet") == 2
+    want = {("summary", r.feature, s): float(r[s]) for r in P.numeric_profile(spark, odd_dir).collect() if r.feature in P.NUMERIC_ATTRIBUTES
+            for s in ("count", "mean", "stddev", "min", "max")}
+    want |= {("frequency", r.feature, "<null>" if r.value is None else r.value): r.n for r in P.value_counts(spark, odd_dir).collect()}
+    want |= {("histogram", r.feature, str(r.bin)): r.n for r in P.histogram_numeric(spark, odd_dir).collect()}
+    want |= {("correlation", r.a, r.b): r.r for r in P.correlation_pairs(spark, odd_dir).collect()}
+    for r in P.crosstab_all_categorical(spark, odd_dir).collect():
+        value = "<null>" if r.value is None else r.value
+        want |= {("crosstab", r.feature, f"{value}:no"): r.n_neg, ("crosstab", r.feature, f"{value}:yes"): r.n_pos}
+    kept = sampling.undersample_majority(P.contacts(spark, odd_dir), outcome_col(), seed=1)
+    want |= {("downsample", "outcome", r.outcome): r["count"] for r in kept.groupBy(outcome_col().alias("outcome")).count().collect()}
+    assert got == {k: pytest.approx(v) if v is not None else None for k, v in want.items()}
+
+
+def test_histogram_of_a_column_without_values(spark):
+    rows = profile.histogram(spark.createDataFrame([(None,), (None,)], "x int"), ["x"]).collect()
+    assert sorted(tuple(r) for r in rows) == [("x", b, None, None, 0) for b in range(1, 11)]
+
+
+def test_approximate_reports(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        rows = P.contacts(spark, folder)
+        exact = {r.feature: r for r in P.summary_quartiles(spark, folder).collect()}
+        for r in P.summary_quartiles_approx(spark, folder).collect():
+            assert r["count"] == exact[r.feature]["count"] and r["min"] == exact[r.feature]["min"]
+            below = rows.agg(F.avg((F.col(r.feature) <= r["p50"]).cast("int")), F.avg((F.col(r.feature) < r["p50"]).cast("int"))).first()
+            assert below[1] - 0.01 <= 0.5 <= below[0] + 0.01
+        distinct = rows.agg(*[F.count_distinct(F.col(c)).alias(c) for c in rows.columns]).first()
+        found = P.distinct_counts_approx(spark, folder).collect()
+        assert len(found) == len(rows.columns) and all(abs(r[1] - distinct[r[0]]) <= 0.05 * distinct[r[0]] for r in found)
+        called = {r[0]: r[1] for r in rows.groupBy("campaign_id").agg(F.count_distinct("customer_id")).collect()}
+        assert all(abs(r[1] - called[r[0]]) <= 0.05 * called[r[0]] for r in P.distinct_customers_approx(spark, folder).collect())
+        kinds = {r["name"]: r["kind"] for r in P.columns_by_type(spark, folder).collect()}
+        assert (kinds["age"], kinds["job"], kinds["loaded_at"]) == ("numeric", "categorical", "other") and len(kinds) == len(rows.columns)

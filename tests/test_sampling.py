@@ -180,3 +180,14 @@ def test_large_rate_is_drawn_in_parts(spark):
     assert abs(var / mean - 1.0) < 0.3
     again = sampling.sample_with_replacement(df.repartition(3), 150.0, seed=5, key=["k"])
     assert _multiset(again.groupBy("k").count()) == _multiset(out.groupBy("k").count())
+
+
+def test_only_rows_with_copies_are_shuffled(spark):
+    df = spark.range(1000).selectExpr("id % 990 AS k", "repeat('wide', 50) AS text")
+    out = sampling.with_copy_ordinal(df)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    stay = plan[plan.index("LeftAnti") :]
+    assert "Exchange" not in stay[: stay.index("Range (")]
+    assert out.count() == 1000 and out.filter("__copy = 2").count() == 10
+    # with more repeated rows than all tasks may get, the result is the same
+    assert _multiset(sampling.with_copy_ordinal(df, known=3)) == _multiset(out)
