@@ -45,6 +45,9 @@ BAND_GROWTH = 16 / 9
 
 CELLS = 512  # of a sketch
 
+# Signatures that a set remembers, so that a pair comes up about once instead of at each one that it shares.
+EARLIER = 8
+
 # Pairs that may be sent to every task; more are joined by a shuffle.
 SMALL_SIDE = 1_000_000
 
@@ -304,12 +307,15 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHI
         "signature", "name", "size", F.coalesce("root", "name").alias("root"))
     mixed = part.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
     part = part.join(mixed.select("signature"), "signature", "left_semi")
-    part = part.join(one.select("name", "bits"), "name")
+    earlier = F.collect_list("signature").over(Window.partitionBy("name").orderBy("signature").rowsBetween(-EARLIER, -1))
+    part = part.withColumn("earlier", earlier).join(one.select("name", "bits"), "name")
     # ... so that only pairs between different components are left for the second; the join itself compares
-    # sketches, so the many pairs of a frequent passage or of loosely related copies never become rows
-    other = part.withColumnsRenamed({"name": "b", "root": "b_root", "size": "b_size", "bits": "b_bits"})
+    # sketches, so the many pairs of a frequent passage or of loosely related copies never become rows.  Sets that
+    # share one of the signatures just before this one have met there
+    other = part.withColumnsRenamed({"name": "b", "root": "b_root", "size": "b_size", "bits": "b_bits", "earlier": "b_earlier"})
     rest = part.withColumnsRenamed({"name": "a"}).join(other, "signature").filter(
-        (F.col("a") < F.col("b")) & (F.col("root") != F.col("b_root")) & alike("", "b_")).select("a", "b").distinct()
+        (F.col("a") < F.col("b")) & (F.col("root") != F.col("b_root")) & alike("", "b_") & ~F.arrays_overlap("earlier", "b_earlier")).select(
+        "a", "b").distinct()
     found = first.unionByName(links(rest))
 
     keys = one.select("name", "row_key")
