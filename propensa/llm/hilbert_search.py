@@ -101,7 +101,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10, curves: int = C
     cuts = placed.groupBy("curve").agg(
         F.percentile_approx("key", [i / RANGES for i in range(1, RANGES)], 100 * RANGES).alias("cuts"), F.count("*").alias("n"))
     found = cuts.orderBy("curve").collect()  # a row per curve
-    edges, deals = [np.array(c["cuts"]) for c in found], max([1, *(-(-c["n"] // (RANGES * GROUP_ROWS)) for c in found)])
+    edges, deals = [_edges(c["cuts"], c["n"], k) for c in found], max([1, *(-(-c["n"] // (RANGES * GROUP_ROWS)) for c in found)])
 
     schema = "curve int, stretch int, deal int, asks boolean, vec_id long, embedding array<double>"
     dealt = indexed.withColumn("asks", F.lit(False)).unionByName(rows.filter("asks")).mapInArrow(
@@ -113,6 +113,15 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10, curves: int = C
         "query_id", "rank", "vec_id", "score")
 
 
+def _edges(cuts: list[int], rows: int, k: int) -> np.ndarray:
+    """The cuts to use, each once, so that no range is empty, and so few that a range has 2 k rows or so.
+
+    Two ranges are always compared as a whole, so in a small table every vector meets all others.
+    """
+    ranges = min(RANGES, max(1, rows // (2 * k)))
+    return np.unique([cuts[i * RANGES // ranges - 1] for i in range(1, ranges)]).astype(np.int64)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 

@@ -11,7 +11,7 @@ def dealt_in_order(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of ``docs`` by ranges of ``doc_id``, ordered inside each partition.
 
     ``part`` numbers the ranges, as many as the session has shuffle partitions;
-    a partition holds one or more whole ranges.  Rows are ordered by (doc_id
+    each range is a partition.  Rows are ordered by (doc_id
     with nulls first, text).  After the last row of a range follows a copy of
     the first row after it, with ``guest`` set; the very first row follows the
     last.  Only the ids are read to cut the ranges, and texts are shuffled once.
@@ -35,4 +35,4 @@ def dealt_in_order(docs: DataFrame) -> DataFrame:
     )).otherwise(F.array(F.struct("part", F.lit(False).alias("guest"))))
     return (texts.join(F.broadcast(heads), "part").select("doc_id", "text", F.explode(copies).alias("to"))
             .select(F.col("to.part").cast("int").alias("part"), "to.guest", "doc_id", "text")
-            .repartition(ranges, "part").sortWithinPartitions("part", "guest", "doc_id", "text"))
+            .repartitionById(ranges, "part").sortWithinPartitions("part", "guest", "doc_id", "text"))

@@ -14,9 +14,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,11 @@ from propensa.llm.in_order import dealt_in_order
 from propensa.llm.text_rows import slices
 from propensa.sources.workspace import fresh_path
 
-# Words whose ids a worker remembers, about 200 bytes each.
-REMEMBERED = 600_000
+# Words whose ids a worker remembers of either kind, about 200 bytes each; the oldest go when they are more.
+REMEMBERED = 150_000
+
+# Text that is tokenized at once.
+TOKENIZED_BYTES = 4 << 20
 
 
 class WordEncoder:
@@ -38,19 +43,29 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def ids(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known = {"": b""}
-                new = list(set(words) - {""})
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        # words that came up again, and others; most of those never will
+        self.known: dict[str, bytes] = {}
+        self.once: dict[str, bytes] = {}
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each text has."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        self.known.update((w, self.once.pop(w)) for w in distinct if w in self.once)
+        new = [w for w in distinct if w not in self.known]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.once.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+        known = [self.known.get(w) or self.once.get(w, b"") for w in distinct]
+        for words in (self.known, self.once):
+            for word in list(islice(words, max(0, len(words) - REMEMBERED))):
+                del words[word]
+
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        many, start = size[code], (np.cumsum(size) - size)[code]
+        ends = np.append(0, np.cumsum(many))
+        at = np.repeat(start - ends[:-1], many) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(known), "<u4")[at], np.diff(ends[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
 
 @lru_cache(maxsize=2)
@@ -103,25 +118,27 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = _encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+    encoder = _encoder(tokenizer_path)
     at, before = None, 0
-    for part in slices(batches):
+    for part in slices(batches, max_bytes=TOKENIZED_BYTES):
         parts = part.column("part").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)]
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):
             if parts[low] != at:
                 at, before = parts[low], 0
             rows = part.slice(low, high - low)
-            ids = [encoder.ids(x) + end for x in rows.column("text").to_pylist()]
-            sizes = [len(x) // 4 for x in ids]
+            ids, sizes = encoder.ids(rows.column("text"))
+            ids = np.insert(ids, np.cumsum(sizes), end_id)
+            sizes += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([at], pa.int32()), pa.array([before]), pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                 pa.array([sizes], pa.list_(pa.int32())), pa.array([b"".join(ids)], pa.binary())],
+                 pa.array([sizes], pa.list_(pa.int32())), pa.array([ids.tobytes()], pa.binary())],
                 ["part", "before", "docs", "sizes", "ids"])
-            before += sum(sizes)
+            before += int(sizes.sum())
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _encoder.cache_clear()  # this worker may have tokenized before
     total = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch.column("ids"):

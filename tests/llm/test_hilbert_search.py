@@ -43,3 +43,16 @@ def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0]), (7, [1.0, 3.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nearest(few, F.col("vec_id") == 0).collect()] == [(0, 1, 7, 1.0)]
     assert nearest(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("n", [5, 11, 16, 40, 75])
+def test_small_tables_give_all_or_ten_neighbours(spark, n):
+    vectors = np.random.default_rng(n).normal(size=(n, 8))
+    found = {}
+    for r in nearest(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"), F.lit(True)).collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert len(found) == n and all(len(x) == min(10, n - 1) for x in found.values())
+    if n <= 40:  # everything is compared
+        for i, near in found.items():
+            distance = ((vectors - vectors[i]) ** 2).sum(axis=1)
+            assert sorted(near) == sorted(j for j in np.argsort(distance) if j != i)[:n] if n <= 11 else set(near) == set(np.argsort(distance)[1:11])
