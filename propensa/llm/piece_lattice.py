@@ -9,6 +9,12 @@ No piece holds a space after another character, so a text falls into units
 (spaces and the word after them) whose segmentations don't depend on each
 other.  Units are segmented once and remembered, and the forward pass takes many
 new ones side by side.
+
+The best segmentation is the one whose pieces' scores have the largest sum.  That
+is what a unigram model's own encoder gives, too.  The encoder of a BPE model
+merges greedily instead, so its ids differ: use these segmentations to compare or
+sample alternatives there, and the model's own encoder for text that a model
+trained on its ids shall read.
 """
 
 from __future__ import annotations

@@ -62,13 +62,20 @@ CLASSES = (
 _ANY_CLASS = r"[A-Za-z0-9+/_=-]{20}"
 _NAME = r"^[A-Za-z0-9+/_-]*+=++(?=.)"
 
-# Harmless strings: plain words, numbers and rulers, UUIDs, placeholders, paths of plain words.
+# Words and short numbers as paths, addresses and names in programs have them, with or without separators: of three
+# small letters or more, in capitals, of one or two letters that stand alone, of up to four digits.  In a random string
+# hardly ever every run of small letters is that long.
+_WORDS = (r"^(?:[/_=+-]|[A-Z]?[a-z]{3,}+|(?<![A-Za-z0-9])(?:[A-Za-z]{1,2}+(?![A-Za-z])|[A-Z]{3,}+(?![A-Za-z0-9]))"
+          r"|(?<![0-9])[A-Z]{2,5}(?=[A-Z][a-z]{3}|[/_-]|$)|(?<![0-9])[0-9]{1,4}+(?![0-9]))++$")
+
+# Harmless strings: plain words, numbers and rulers, UUIDs, placeholders, and whatever is made of words.
 ALLOWED = (
     r"^[A-Za-z]+$",
     r"^[0-9+/_=-]+$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i)example|placeholder|dummy|changeme|abcdefgh|12345678",
     r"^[A-Za-z]*([/_=-][A-Za-z]*)+$",
+    _WORDS,
 )
 
 

@@ -81,3 +81,21 @@ def test_joined_strings_are_cut_before_they_are_judged(spark):
         assert value not in row.clean and row.clean.endswith("#" + after + " end"), row.clean
         assert value in [text.lstrip("/") for text in (row.text[s.start : s.end] for s in row.more)], (before, row.more)
     assert [r.clean for r in rows[len(cases) :]] == harmless
+
+
+def test_addresses_paths_and_names_in_programs_stay(spark):
+    harmless = ["see https://example.org/2021/03/how-to-build-a-query-engine-in-7-days today", "org/apache/spark/sql/execution/Exchange2",
+                "config_file_path_v2=/usr/lib64", "AbstractSingletonProxyFactoryBean2Impl", "new HTTPServerConnectionPool4Tests()",
+                "MAX_RETRY_COUNT_PER_HOST_2", "/var/log/nginx/access-2024-03-01-part3", "x" * 200 + "1A"]
+    key = "Zk3vQ9sLm2XcT8bN4rW7yHd5"  # made up, like all others here
+    rows = spark.createDataFrame([(t,) for t in [*harmless, f"org/apache/{key}/sql", f"https://a.org/{key}"]], "text string")
+    rows = rows.withColumn("more", secrets.random_spans(F.col("text"), secrets.base_spans(F.col("text")))).collect()
+    assert [r.text for r in rows if r.more] == [r.text for r in rows[len(harmless) :]]
+
+
+def test_random_keys_are_not_taken_for_words():
+    rng, words = random.Random(9), re.compile(secrets._WORDS)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for alphabet in (letters + letters.lower() + "0123456789", letters + letters.lower() + "0123456789+/", letters + "234567", "0123456789abcdef"):
+        keys = ["".join(rng.choices(alphabet, k=rng.randint(20, 40))) for _ in range(20_000)]
+        assert sum(bool(words.match(k)) for k in keys if not k.isalpha()) <= 4  # letters alone always count as words
