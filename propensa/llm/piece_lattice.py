@@ -5,43 +5,41 @@ the best score up to every place.  A-star search then goes backwards from the
 end; what is left to the start has exactly the forward score, so complete
 segmentations come out best first.
 
-No piece holds a space after another character, so a text falls into units
-(spaces and the word after them) whose segmentations don't depend on each
-other.  Units are segmented once and remembered, and the forward pass takes many
-new ones side by side.
+A text falls into units wherever no piece holds both neighbouring characters:
+before most spaces, around digits, at line ends.  The segmentations of units
+don't depend on each other.  Units are segmented once and remembered, and the
+forward pass takes many new ones side by side.
 
 The best segmentation is the one whose pieces' scores have the largest sum.  That
 is what a unigram model's own encoder gives, too.  The encoder of a BPE model
-merges greedily instead, so its ids differ: use these segmentations to compare or
-sample alternatives there, and the model's own encoder for text that a model
-trained on its ids shall read.
+merges greedily instead, so its ids differ.  Those are what a language model that
+uses the vocabulary expects, so they are returned beside the best segmentations.
 """
 
 from __future__ import annotations
 
 import heapq
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.llm.text_rows import slices
 
 SPACE = "▁"  # how pieces write a space
 OWN_SPACE_SIGN = "\ud800"  # stands for that sign where a text has it itself; no valid text has this one
+LEAD = "\ue000"  # put before a unit that the model's own encoder shall see as the middle of a text
 REMEMBERED = 400_000
 BEST = 4
 
 # Units that go side by side, and the length from which one is segmented on its own.
 SIDE_BY_SIDE, LONG_UNIT = 4096, 48
 
-_UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-
 
 class PieceTrie:
     """Prefixes of all pieces as numbered nodes; 0 is the empty one."""
@@ -67,6 +65,54 @@ class PieceTrie:
         return np.where(self.step[at] == step, self.to[at], -1)
 
 
+class Neighbours:
+    """Which characters follow each other inside any piece."""
+
+    def __init__(self, pieces: dict[str, tuple[int, float]]) -> None:
+        pairs = {piece[i : i + 2] for piece in pieces for i in range(len(piece) - 1)}
+        letters = sorted(set().union(*pairs))
+        self.number = np.zeros(0x110000, np.int32)  # 0: in no pair
+        self.number[[ord(x) for x in letters]] = np.arange(1, len(letters) + 1)
+        self.joined = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+        for a, b in pairs:
+            self.joined[self.number[ord(a)], self.number[ord(b)]] = True
+
+    def apart(self, text: str) -> np.ndarray:
+        """For each character of a text but the first: whether no piece holds it and the one before."""
+        number = self.number[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
+        return ~self.joined[number[:-1], number[1:]]
+
+
+class Remembered:
+    """Units with their score, how far the next segmentation is behind, and two lists of ids: best and own."""
+
+    def __init__(self) -> None:
+        self.number: dict[str, int] = {}
+        self.score, self.behind = np.zeros(0), np.zeros(0)
+        self.ids = [(np.zeros(0, "<u4"), np.zeros(1, np.int64))] * 2  # all ids in a row, and where each unit's start
+
+    def add(self, units: list[tuple[str, tuple[bytes, float, float]]], own: list[bytes]) -> None:
+        first = len(self.number)
+        self.number.update((u, i) for i, (u, _) in enumerate(units, first))
+        self.score = np.append(self.score, [x[1] for _, x in units])
+        self.behind = np.append(self.behind, [x[2] for _, x in units])
+        for kind, new in enumerate(([x[0] for _, x in units], own)):
+            ids, starts = self.ids[kind]
+            self.ids[kind] = (np.append(ids, np.frombuffer(b"".join(new), "<u4")),
+                              np.append(starts, starts[-1] + np.cumsum([len(x) // 4 for x in new], dtype=np.int64)))
+
+    def numbers(self, units: list[str]) -> np.ndarray:
+        """Their places in the other tables, -1 for unknown ones."""
+        return np.fromiter(map(self.number.get, units, repeat(-1)), np.int64, len(units))
+
+    def listed(self, kind: int, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``units`` in a row, and where each one's start (and the last one's end)."""
+        ids, starts = self.ids[kind]
+        size = starts[units + 1] - starts[units]
+        ends = np.append(0, np.cumsum(size))
+        return ids[np.arange(ends[-1]) + np.repeat(starts[units] - ends[:-1], size)], ends
+
+
 class PieceModel:
     """Pieces and their scores; characters without a piece become one piece for each byte."""
 
@@ -77,14 +123,16 @@ class PieceModel:
         self.text = [model.id_to_piece(i) for i in range(len(model))]
         usual = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.pieces = {self.text[i]: (i, model.get_score(i)) for i in usual}
-        if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
-            raise ValueError("a piece of this model goes on after a space")
         self.bytes = {int(self.text[i][3:5], 16): i for i in range(len(model)) if model.is_byte(i)}
         self.longest = max(map(len, self.pieces))
         self.unknown = min(s for _, s in self.pieces.values()) - 10
         self.trie = PieceTrie(self.pieces)
         self.letters = {p for p in self.pieces if len(p) == 1}
-        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.neighbours = Neighbours(self.pieces)
+        self.encoder, self.lead = model, len(model.encode(LEAD))
+        plain = [bytes([int(t[3:5], 16)]) if model.is_byte(i) else t.replace(SPACE, " ").encode() for i, t in enumerate(self.text)]
+        self.plain = pa.array(plain, pa.large_binary())  # what each id stands for
+        self.known = Remembered()
         self.chosen: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
 
     def edges(self, unit: str, end: int) -> Iterator[tuple[int, float]]:
@@ -222,42 +270,81 @@ class PieceModel:
             found = self.chosen[unit, n] = [(best[0][0] - score, np.array(ids, "<u4").tobytes()) for score, ids in best]
         return found
 
-    def encode_all(self, texts: list[str], n: int = BEST) -> list[tuple[list[bytes], list[float]]]:
-        """For each text the ids of its ``n`` best segmentations and their scores."""
-        units = [_UNIT.findall(SPACE + t.replace(SPACE, OWN_SPACE_SIGN).replace(" ", SPACE)) if t else [] for t in texts]
-        distinct = set().union(*units)
-        new = distinct - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
+    def own_ids(self, units: list[tuple[str, tuple[bytes, float, float]]]) -> list[bytes]:
+        """What the model's own encoder gives for segmented units inside a text; single characters have one way only."""
+        long = [u.replace(SPACE, " ") for u, _ in units if len(u) > 1]
+        found = iter(self.encoder.encode([LEAD + u for u in long], num_threads=1) if long else [])
+        return [np.array(next(found)[self.lead :], "<u4").tobytes() if len(u) > 1 else ids for u, (ids, _, _) in units]
+
+    def encode_all(self, texts: list[str], n: int = BEST) -> list[tuple[bytes, list[bytes], list[float]]]:
+        """For each text the ids of the model's own encoder, those of the ``n`` best segmentations, and their scores."""
+        texts = [SPACE + t.replace(SPACE, OWN_SPACE_SIGN).replace(" ", SPACE) if t else "" for t in texts]
+        bounds, whole = np.cumsum([0, *map(len, texts)]), "".join(texts)
+        if not whole:
+            return [(b"", [b""], [0.0])] * len(texts)
+        cut = np.append(True, self.neighbours.apart(whole))
+        cut[bounds[bounds < len(whole)]] = True
+        starts = np.flatnonzero(cut)
+        bounds = np.searchsorted(starts, bounds)
+        places = [*starts.tolist(), len(whole)]
+        units = [whole[a:b] for a, b in zip(places, places[1:], strict=False)]
+        numbers = self._remember(units)
+        own, own_ends = self.known.listed(1, numbers)
+        best, ends = self.known.listed(0, numbers)
+        score, behind = self.known.score[numbers], self.known.behind[numbers]
+        out = []
+        for a, b in zip(bounds.tolist(), bounds[1:].tolist(), strict=False):
+            ways = self._ways(units, behind[a:b], a, n)
+            total = float(score[a:b].sum())
+            out.append((own[own_ends[a] : own_ends[b]].tobytes(), _written(best, ends, a, b, ways), [total - x for x, _ in ways]))
+        return out
+
+    def _remember(self, units: list[str]) -> np.ndarray:
+        """Numbers of the units, all of which are known then."""
+        numbers = self.known.numbers(units)
+        missing = np.flatnonzero(numbers < 0)
+        if not len(missing):
+            return numbers
+        new = {units[i] for i in missing.tolist()}
+        if len(self.known.number) + len(new) > REMEMBERED:
+            self.known, new, missing = Remembered(), set(units), np.arange(len(units))
             self.chosen.clear()
-            new = distinct
-        self.known.update(self.segment_all(list(new)))
-        return [self._joined(x, n) for x in units]
-
-    def _joined(self, units: list[str], n: int) -> tuple[list[bytes], list[float]]:
-        known, distinct = self.known, set(units)
-        found = [known[u] for u in units]
-        # a segmentation among the n best differs from the best one only where the next choice is closest
-        close = heapq.nsmallest(n - 1, distinct, key=lambda u: (known[u][2], u))
-        ways: list[tuple[float, tuple[tuple[int, bytes], ...]]] = [(0.0, ())]  # how far behind, and ids by unit
-        for unit in close:
-            choices, place = self.choices(unit, n), -1
-            for _ in range(min(units.count(unit), n - 1)):
-                place = units.index(unit, place + 1)
-                ways = heapq.nsmallest(n, ((a + b, (*chosen, (place, ids))) for a, chosen in ways for b, ids in choices),
-                                       key=itemgetter(0))
-        total, parts, whole = sum(x[1] for x in found), [x[0] for x in found], []
-        for _, chosen in ways:
-            for place, ids in chosen:  # every way sets the same units
-                parts[place] = ids
-            whole.append(b"".join(parts))
-        return whole, [total - behind for behind, _ in ways]
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that was cut into these pieces."""
-        byte = {i: bytes([b]) for b, i in self.bytes.items()}
-        whole = b"".join(byte.get(i) or self.text[i].replace(SPACE, " ").encode() for i in ids.tolist())
-        return whole.decode()[1:]
+        segmented = list(self.segment_all(list(new)))
+        self.known.add(segmented, self.own_ids(segmented))
+        numbers[missing] = self.known.numbers([units[i] for i in missing.tolist()])
+        return numbers
+
+    def _ways(self, units: list[str], behind: np.ndarray, first: int, n: int) -> list[tuple[float, tuple[tuple[int, bytes], ...]]]:
+        """The ``n`` best segmentations of a text whose units start at ``first``: how far each is behind the best one,
+        and the ids of the units in which they may differ, in order.
+
+        Those are the n - 1 units whose next choice is closest.  A change elsewhere is no better than a change of
+        any one of them, and these are n - 1 ways already.
+        """
+        close = np.arange(len(behind))
+        if len(behind) >= n > 1:
+            limit = np.partition(behind, n - 2)[n - 2]
+            close = np.flatnonzero(behind < limit)
+            close = np.sort(np.append(close, np.flatnonzero(behind == limit)[: n - 1 - len(close)]))
+        ways: list[tuple[float, tuple[tuple[int, bytes], ...]]] = [(0.0, ())]
+        for place in (first + close[: n - 1]).tolist():
+            choices = self.choices(units[place], n)
+            ways = heapq.nsmallest(n, ((a + b, (*chosen, (place, ids))) for a, chosen in ways for b, ids in choices),
+                                   key=itemgetter(0))
+        return ways
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text that was cut into these pieces, in UTF-8."""
+        pieces = self.plain.take(pa.array(ids))
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)
+        return pieces.buffers()[2].to_pybytes()[1 : ends[len(ids)]] if len(ids) else b""
+
+
+def _written(best: np.ndarray, ends: np.ndarray, a: int, b: int, ways: list[tuple[float, tuple[tuple[int, bytes], ...]]]) -> list[bytes]:
+    """Ids of the units from ``a`` to ``b`` in each way; all ways set the same units."""
+    places = [place for place, _ in ways[0][1]]
+    same = [best[ends[x] : ends[y]].tobytes() for x, y in zip([a, *(p + 1 for p in places)], [*places, b], strict=True)]
+    return [b"".join(chain(*zip(same, (ids for _, ids in chosen), strict=False), same[-1:])) for _, chosen in ways]
 
 
 @lru_cache(maxsize=2)
@@ -266,34 +353,34 @@ def _model(path: str) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
-    """``doc_id``, ``ids`` of the best segmentation of each text (little-endian 32-bit integers), ``next_ids`` of
-    the next best ones and the ``scores`` of all ``n``, best first; fewer if there are no more.
+    """``doc_id``, ``ids`` that the model's own encoder gives each text (little-endian 32-bit integers), ``best_ids``
+    of its ``n`` best segmentations and their ``scores``, best first; fewer if there are no more.
 
     ``model_path`` must be readable in every task.  A null text counts as
-    empty: no ids, one score of 0.
+    empty: one segmentation without ids and with a score of 0.  Where a text
+    holds the sign by which pieces write a space, its bytes are encoded, so
+    that it comes back as it was; the model's own encoder takes it for a space.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_path)
         for part in slices(batches):
-            found = model.encode_all(part.column("text").to_pylist(), n)
+            own, best, scores = zip(*model.encode_all(part.column("text").to_pylist(), n), strict=True)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), pa.array([x[0][0] for x in found], pa.binary()),
-                 pa.array([x[0][1:] for x in found], pa.list_(pa.binary())),
-                 pa.array([x[1] for x in found], pa.list_(pa.float64()))], ["doc_id", "ids", "next_ids", "scores"])
+                [part.column("doc_id").cast(pa.int64()), pa.array(own, pa.binary()), pa.array(best, pa.list_(pa.binary())),
+                 pa.array(scores, pa.list_(pa.float64()))], ["doc_id", "ids", "best_ids", "scores"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        encoded, "doc_id long, ids binary, next_ids array<binary>, scores array<double>")
+        encoded, "doc_id long, ids binary, best_ids array<binary>, scores array<double>")
 
 
-def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``encoded`` rows with their ``text`` again, exactly as it was."""
+def decoder(model_path: str) -> Callable[[Column], Column]:
+    """A function of a column of ids that gives the text again, exactly as it was; null for null."""
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
         model = _model(model_path)
-        for part in slices(batches, "ids"):
-            texts = [model.decode(np.frombuffer(x.as_buffer(), "<u4")) for x in part.column("ids")]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
+        texts = [model.decode(np.frombuffer(x.as_buffer(), "<u4")) if x.is_valid else None for x in ids]
+        return pa.array(texts, pa.binary()).cast(pa.string())
 
-    return encoded.select("doc_id", "ids", "next_ids", "scores").mapInArrow(
-        decoded, "doc_id long, ids binary, next_ids array<binary>, scores array<double>, text string")
+    return decoded

@@ -7,8 +7,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from propensa.llm.piece_lattice import SPACE, PieceModel, decode_pieces, encode_pieces
+from propensa.llm.piece_lattice import SPACE, PieceModel, decoder, encode_pieces
+from propensa.sources.tables import read_table
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -32,7 +35,7 @@ def test_n_best_equal_search_of_all(model):
         text = "".join(rng.choice("the  inga é😀s") for _ in range(rng.randint(1, 11)))
         whole = SPACE + text.replace(" ", SPACE)
         want = every_score(model, whole)[:4]
-        assert model.encode_all([text], 4)[0][1] == pytest.approx(want)
+        assert model.encode_all([text], 4)[0][2] == pytest.approx(want)
         assert [s for s, _ in model.n_best(whole, 4)] == pytest.approx(want)
 
 
@@ -51,7 +54,7 @@ def test_ids_of_n_best_equal_search_of_all(spark, model):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in encode_pieces(docs, MODEL).collect():
         every = every_way(model, SPACE + texts[row.doc_id].replace(" ", SPACE))
-        got = [tuple(np.frombuffer(ids, "<u4").tolist()) for ids in [row.ids, *row.next_ids]]
+        got = [tuple(np.frombuffer(ids, "<u4").tolist()) for ids in row.best_ids]
         assert len(set(got)) == len(got) == min(4, len(every))
         assert row.scores == pytest.approx([every[ids] for ids in got])
         assert row.scores == pytest.approx(sorted(every.values(), reverse=True)[:4])
@@ -66,7 +69,28 @@ def test_units_side_by_side_equal_single_ones(model):
 def test_round_trip(spark):
     rows = [(1, None), (2, ""), (3, " "), (4, "  a  b\n\tc é😀 中文 "), (5, f"{SPACE} own {SPACE}{SPACE}"), (None, "x\x00y"), (5, "again"), (6, "q" * 9000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, ids int")
-    got = decode_pieces(encode_pieces(docs, MODEL), MODEL).collect()
+    encoded = encode_pieces(docs, MODEL)
+    got = encoded.withColumn("text", decoder(MODEL)(F.col("ids"))).collect()
+    every = encoded.select("doc_id", F.explode("best_ids").alias("ids"))
+    best = every.select("doc_id", decoder(MODEL)(F.col("ids")).alias("text")).distinct().collect()
+    assert {(r.doc_id or 0, r.text) for r in best} == {(i or 0, t or "") for i, t in rows}
     assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((i or 0, t or "") for i, t in rows)
     assert all(len(r.ids) % 4 == 0 and r.scores == sorted(r.scores, reverse=True) for r in got)
     assert np.frombuffer([r for r in got if r.doc_id == 2][0].ids, "<u4").tolist() == []
+
+
+def test_ids_equal_the_models_own_encoder(spark, sf0001):
+    docs = read_table(spark, sf0001, "documents").filter("text IS NOT NULL").select("doc_id", "text")
+    odd = ["  two  spaces ", "a\n\n b\tc", "x=1234.5e-6;", "q" * 300, "中文 é😀 é", "<s> </s> <0x0A>", "\x00", " " * 70, "don't(\"stop\")"]
+    texts = [r.text for r in docs.collect()] + odd
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    encoder = SentencePieceProcessor(model_file=MODEL)
+    for row in encode_pieces(rows, MODEL).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == encoder.encode(texts[row.doc_id]), row.doc_id
+
+
+def test_forgetting_units_changes_nothing(model, monkeypatch):
+    texts = ["".join(random.Random(i).choice("the inga.-1é\n") for _ in range(80)) for i in range(40)]
+    want = [model.encode_all([t])[0] for t in texts]
+    monkeypatch.setattr("propensa.llm.piece_lattice.REMEMBERED", 30)
+    assert [model.encode_all([t])[0] for t in texts] == want == model.encode_all(texts)
