@@ -51,7 +51,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Ids and scores of the best segmentation of each text and of the next ones."""
+    """The ids by which the vocabulary's own encoder writes each text, and its best segmentations with their scores."""
     return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
