@@ -11,7 +11,7 @@ from propensa.llm import secrets
 from propensa.llm.hilbert_search import nearest
 from propensa.llm.jaccard_join import similar_documents
 from propensa.llm.mixing import mixed
-from propensa.llm.piece_lattice import decoder, encode_pieces
+from propensa.llm.piece_lattice import encode_pieces
 from propensa.llm.quality import GOOD, fit_quality
 from propensa.llm.recompression import remove_repeated_words
 from propensa.llm.suffix_dedup import remove_repeats
@@ -79,9 +79,9 @@ def sources_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pieces_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subword ids of each document, its best segmentations with their scores, and the digest of the decoded text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    out = encode_pieces(read_table(spark, tables_dir, "documents"), model)
+    out = encode_pieces(read_table(spark, tables_dir, "documents"), model, decoded=True)
     return out.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
-                      "ids", "best_ids", "scores", F.sha2(decoder(model)(F.col("ids")), 256).alias("text_sha256"))
+                      "ids", "best_ids", "scores", F.sha2("text", 256).alias("text_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

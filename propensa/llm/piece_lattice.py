@@ -29,12 +29,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensa.llm.text_rows import slices
+from propensa.llm.text_rows import SLICE_BYTES, slices
 
 SPACE = "▁"  # how pieces write a space
 OWN_SPACE_SIGN = "\ud800"  # stands for that sign where a text has it itself; no valid text has this one
 LEAD = "\ue000"  # put before a unit that the model's own encoder shall see as the middle of a text
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 BEST = 4
 
 # Units that go side by side, and the length from which one is segmented on its own.
@@ -130,8 +130,6 @@ class PieceModel:
         self.letters = {p for p in self.pieces if len(p) == 1}
         self.neighbours = Neighbours(self.pieces)
         self.encoder, self.lead = model, len(model.encode(LEAD))
-        plain = [bytes([int(t[3:5], 16)]) if model.is_byte(i) else t.replace(SPACE, " ").encode() for i, t in enumerate(self.text)]
-        self.plain = pa.array(plain, pa.large_binary())  # what each id stands for
         self.known = Remembered()
         self.chosen: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
 
@@ -333,12 +331,6 @@ class PieceModel:
                                    key=itemgetter(0))
         return ways
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The text that was cut into these pieces, in UTF-8."""
-        pieces = self.plain.take(pa.array(ids))
-        ends = np.frombuffer(pieces.buffers()[1], np.int64)
-        return pieces.buffers()[2].to_pybytes()[1 : ends[len(ids)]] if len(ids) else b""
-
 
 def _written(best: np.ndarray, ends: np.ndarray, a: int, b: int, ways: list[tuple[float, tuple[tuple[int, bytes], ...]]]) -> list[bytes]:
     """Ids of the units from ``a`` to ``b`` in each way; all ways set the same units."""
@@ -352,10 +344,39 @@ def _model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
+@lru_cache(maxsize=2)
+def _plain_pieces(path: str) -> pa.Array:
+    """The bytes that each id stands for."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    text = [model.id_to_piece(i) for i in range(len(model))]
+    return pa.array([bytes([int(t[3:5], 16)]) if model.is_byte(i) else t.replace(SPACE, " ").encode()
+                     for i, t in enumerate(text)], pa.large_binary())
+
+
+def _decoded(pieces: pa.Array, ids: np.ndarray) -> bytes:
+    """The text that was cut into ``ids``, in UTF-8, without the space that was put before it."""
+    if not len(ids):
+        return b""
+    found = pieces.take(pa.array(ids))
+    _, ends, data = found.buffers()
+    return data[1 : int(np.frombuffer(ends, np.int64)[len(ids)])].to_pybytes()
+
+
+def _texts(ids: pa.Array, model_path: str) -> pa.Array:
+    pieces = _plain_pieces(model_path)
+    texts = [_decoded(pieces, np.frombuffer(x.as_buffer(), "<u4")) if x.is_valid else None for x in ids]
+    return pa.array(texts, pa.binary()).cast(pa.string())
+
+
+def encode_pieces(docs: DataFrame, model_path: str, n: int = BEST, decoded: bool = False) -> DataFrame:
     """``doc_id``, ``ids`` that the model's own encoder gives each text (little-endian 32-bit integers), ``best_ids``
     of its ``n`` best segmentations and their ``scores``, best first; fewer if there are no more.
 
+    With ``decoded`` there is also ``text``, made from ``ids`` alone, so that a
+    run can be checked without sending the ids to a second function.
+
     ``model_path`` must be readable in every task.  A null text counts as
     empty: one segmentation without ids and with a score of 0.  Where a text
     holds the sign by which pieces write a space, its bytes are encoded, so
@@ -364,14 +385,16 @@ def encode_pieces(docs: DataFrame, model_path: str, n: int = BEST) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_path)
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=SLICE_BYTES // 4):
             own, best, scores = zip(*model.encode_all(part.column("text").to_pylist(), n), strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), pa.array(own, pa.binary()), pa.array(best, pa.list_(pa.binary())),
-                 pa.array(scores, pa.list_(pa.float64()))], ["doc_id", "ids", "best_ids", "scores"])
+            columns = {"doc_id": part.column("doc_id").cast(pa.int64()), "ids": pa.array(own, pa.binary()),
+                       "best_ids": pa.array(best, pa.list_(pa.binary())), "scores": pa.array(scores, pa.list_(pa.float64()))}
+            if decoded:
+                columns["text"] = _texts(columns["ids"], model_path)
+            yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        encoded, "doc_id long, ids binary, best_ids array<binary>, scores array<double>")
+        encoded, "doc_id long, ids binary, best_ids array<binary>, scores array<double>" + ", text string" * decoded)
 
 
 def decoder(model_path: str) -> Callable[[Column], Column]:
@@ -379,8 +402,6 @@ def decoder(model_path: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        model = _model(model_path)
-        texts = [model.decode(np.frombuffer(x.as_buffer(), "<u4")) if x.is_valid else None for x in ids]
-        return pa.array(texts, pa.binary()).cast(pa.string())
+        return _texts(ids, model_path)
 
     return decoded

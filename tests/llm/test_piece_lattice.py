@@ -69,8 +69,8 @@ def test_units_side_by_side_equal_single_ones(model):
 def test_round_trip(spark):
     rows = [(1, None), (2, ""), (3, " "), (4, "  a  b\n\tc é😀 中文 "), (5, f"{SPACE} own {SPACE}{SPACE}"), (None, "x\x00y"), (5, "again"), (6, "q" * 9000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, ids int")
-    encoded = encode_pieces(docs, MODEL)
-    got = encoded.withColumn("text", decoder(MODEL)(F.col("ids"))).collect()
+    encoded = encode_pieces(docs, MODEL, decoded=True)
+    got = encoded.collect()
     every = encoded.select("doc_id", F.explode("best_ids").alias("ids"))
     best = every.select("doc_id", decoder(MODEL)(F.col("ids")).alias("text")).distinct().collect()
     assert {(r.doc_id or 0, r.text) for r in best} == {(i or 0, t or "") for i, t in rows}
