@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from propensa.operators import evaluation as E
+from propensa.operators import frames
 from propensa.plans import modeling as MD
 from tests.oracle import assert_same
 
@@ -125,3 +127,24 @@ def test_large_rates_weigh_as_they_copy(spark):
     copies = MD.sampling.oversample_minority(df, F.col("y"), key=["contact_id"]).groupBy("contact_id").count()
     weights = MD.sampling.oversampling_weights(df, F.col("y"), ["contact_id"]).selectExpr("contact_id", "CAST(weight AS BIGINT)")
     assert copies.exceptAll(weights).isEmpty() and weights.exceptAll(copies).isEmpty()
+
+
+def test_models_learn_from_partitions_of_bounded_size(spark, sf0001, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def forest_fit(rows, **_):
+        raise Seen(rows.rdd.glom().map(len).collect())
+
+    monkeypatch.setattr(frames, "PART_ROWS", 100)
+    monkeypatch.setattr(MD.M, "forest_fit", forest_fit)
+    with pytest.raises(Seen) as seen:
+        MD.trained(MD.labelled_model_rows(spark, sf0001).coalesce(1))
+    sizes = seen.value.args[0]
+    assert sum(sizes) > 500 and max(sizes) < 200
+
+
+def test_dealt_rows_do_not_depend_on_how_they_were_stored(spark):
+    rows = spark.range(1000).withColumn("v", F.col("id") % 7)
+    one, other = (frames.dealt_evenly(x, "id", 100).rdd.glom().collect() for x in (rows.repartition(3), rows.orderBy(F.desc("id"))))
+    assert one == other and sorted(r.id for part in one for r in part) == list(range(1000))
