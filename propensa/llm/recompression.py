@@ -8,8 +8,8 @@ inside equal passages the same symbols arise wherever the passages lie.
 
 Each symbol keeps the zone of words that decided how it arose.  A window of
 words whose inside holds the whole zone of a symbol therefore has that symbol
-wherever it occurs.  Windows are grouped by the smallest such symbol
-(``window_runs``) and verified there by what they contain.
+wherever it occurs.  Windows are grouped by the smallest stretch of a few such
+symbols (``window_runs``) and verified there by what they contain.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ from propensa.llm.words import Words
 WIDTH = 35
 ROUNDS = 2
 
+# Neighbouring symbols that name a bucket together; single ones are so common that most buckets hold unlike windows.
+TOGETHER = 3
+
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -107,29 +110,39 @@ class Symbols:
 
 
 def _picked(words: Words, at: np.ndarray, identity: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the windows that start at ``at``: the place and the name of the symbol that each picks.
+    """For the windows that start at ``at``: the place and the name of the stretch of symbols that each picks.
 
-    A window without any whole zone, as inside a long run of one word, names
-    itself.
+    A window with fewer whole zones than a stretch has picks a single symbol;
+    one without any, as inside a long run of one word, names itself.
     """
     symbols = Symbols(words.code, words.bounds)
     for turn in range(ROUNDS):
         symbols.name_runs()
         symbols.name_pairs(turn)
     low = np.searchsorted(symbols.low, at, side="left")
-    high = np.searchsorted(symbols.high, at + width, side="right")
-    lowest = [(stir(symbols.names) & ~_PLACE) | np.arange(len(symbols.names), dtype=np.uint64)]
-    while 2 ** len(lowest) <= width:  # of 1, 2, 4, ... neighbouring symbols
+    size = np.maximum(np.searchsorted(symbols.high, at + width, side="right") - low, 0)
+    place, name = -1 - at, identity.copy()
+    long = size >= TOGETHER
+    for i, (length, chosen) in enumerate([(TOGETHER, long), (1, ~long & (size > 0))]):
+        names, chosen = grams(symbols.names, [length])[0], np.flatnonzero(chosen)
+        least = _smallest(names, low[chosen], size[chosen] - length + 1, width)
+        place[chosen] = least + i * len(symbols.names)  # a stretch and a single symbol are never the same place
+        name[chosen] = names[least]
+    return place, name
+
+
+def _smallest(names: np.ndarray, low: np.ndarray, size: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of the ``size`` (1 to ``width``) names from each ``low`` is, the leftmost of equal ones."""
+    lowest = [(stir(names) & ~_PLACE) | np.arange(len(names), dtype=np.uint64)]
+    while 2 ** len(lowest) <= width:  # of 1, 2, 4, ... neighbouring names
         ahead = lowest[-1][2 ** (len(lowest) - 1) :]
         lowest.append(np.append(np.minimum(lowest[-1][: len(ahead)], ahead), lowest[-1][len(ahead) :]))
-    size = np.maximum(high - low, 0)
-    place, name = -1 - at, identity.copy()
+    found = np.zeros(len(low), np.int64)
     for level, table in enumerate(lowest):
         some = np.flatnonzero((size >= 2**level) & (size < 2 ** (level + 1)))
-        least = np.minimum(table[low[some]], table[high[some] - 2**level]) & _PLACE
-        place[some] = least.view(np.int64)
-        name[some] = symbols.names[place[some]]
-    return place, name
+        least = np.minimum(table[low[some]], table[low[some] + size[some] - 2**level]) & _PLACE
+        found[some] = least.view(np.int64)
+    return found
 
 
 def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -9,7 +9,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from propensa.llm.recompression import remove_repeated_words
+from propensa.llm.recompression import WIDTH, _runs, remove_repeated_words
+from propensa.llm.text_rows import SLICE_BYTES
+from propensa.llm.window_runs import RUN_COLUMNS, marked_runs
 from propensa.llm.words import Words
 
 
@@ -50,6 +52,16 @@ def test_equals_count_of_every_window(spark, seed, width, bounds):
     assert sorted(got, key=order) == sorted(brute_force(rows, width), key=order)
 
 
+def test_unlike_windows_of_common_words_are_rarely_compared_one_by_one(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(rng.choices(words, k=300))) for i in range(200)]
+    texts = spark.createDataFrame(rows, "row_key long, text string")
+    runs = texts.mapInArrow(lambda batches: _runs(batches, WIDTH, SLICE_BYTES), RUN_COLUMNS)
+    compared = marked_runs(runs).filter("open").agg({"n": "sum"}).first()[0] or 0
+    assert compared < 0.2 * 200 * (300 - WIDTH + 1)
+
+
 def test_empty_table(spark):
     assert remove_repeated_words(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
