@@ -31,7 +31,10 @@ from propensa.sources.workspace import fresh_path
 REMEMBERED = 150_000
 
 # Text that is tokenized at once.
-TOKENIZED_BYTES = 4 << 20
+TOKENIZED_BYTES = 2 << 20
+
+# Words that the tokenizer gets at once; what it returns takes far more memory than their ids.
+TOGETHER = 1000
 
 
 class WordEncoder:
@@ -41,21 +44,46 @@ class WordEncoder:
         # Spark already runs a task on every core; the tokenizer's own threads would only compete
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        # which ids end a piece of text, if the vocabulary has such an id for every byte
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
+            self.ends[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
         # words that came up again, and others; most of those never will
         self.known: dict[str, bytes] = {}
         self.once: dict[str, bytes] = {}
 
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words.
+
+        Words of letters go to the tokenizer as one text, which takes half the
+        time.  Each has at least one id that ends a piece, so if there are as
+        many of those as words, each word ends at one.
+        """
+        plain = [w for w in words if w.isalpha()]
+        ids = self._encoded([" ".join(plain)])[0]
+        ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        if len(ends) == len(plain):
+            data = ids.tobytes()
+            self.once.update(zip(plain, (data[low:high] for low, high in zip([0, *ends], ends)), strict=True))
+            words = [w for w in words if not w.isalpha()]
+        self.once.update(zip(words, (x.tobytes() for x in self._encoded(words)), strict=True))
+
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = split.flatten().dictionary_encode()
-        distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        distinct, code = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         self.known.update((w, self.once.pop(w)) for w in distinct if w in self.once)
         new = [w for w in distinct if w not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.once.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+        for low in range(0, len(new), TOGETHER):
+            self._learn(new[low : low + TOGETHER])
         known = [self.known.get(w) or self.once.get(w, b"") for w in distinct]
         for words in (self.known, self.once):
             for word in list(islice(words, max(0, len(words) - REMEMBERED))):

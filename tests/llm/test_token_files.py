@@ -7,10 +7,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from propensa.llm import huffman
-from propensa.llm.token_files import read_token_files, write_token_files
+from propensa.llm.token_files import WordEncoder, read_token_files, write_token_files
 
 
 def plain_cost(counts):
@@ -61,6 +62,25 @@ def test_files_hold_the_tokenizers_ids_in_document_order(spark):
         start += len(want)
 
 
+def test_many_new_words_go_to_the_tokenizer_a_few_at_a_time():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer, sizes = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(sum(len(x.split()) for x in texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    rng = random.Random(5)
+    # made-up words; the last letters change their number of pieces when they are lower-cased
+    words = ["".join(rng.choices("abcdefgh", k=9)) + rng.choice(["", "", ".", "'s", "7", "\x01", "İ" * (i > 4000)]) for i in range(5000)]
+    ids, counts = encoder.ids(pa.array([" ".join(words[:2500]), "", " ".join(words[2500:])]))
+    want = [tokenizer.encode(" ".join(x), add_special_tokens=False).ids for x in (words[:2500], [], words[2500:])]
+    assert ids.tolist() == sum(want, []) and counts.tolist() == [len(x) for x in want]
+    assert max(sizes) <= 1000
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert read_token_files(spark, write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, 2)).count() == 0
