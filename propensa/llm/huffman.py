@@ -79,7 +79,7 @@ def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     share = 1 << (top - lengths[order].astype(np.int64))
     ids = np.zeros(1 << top, np.uint32)
     ids[: share.sum()] = np.repeat(order, share)
-    return ids, lengths[ids].astype(np.uint64)
+    return ids, lengths[ids]
 
 
 def decoded(bits: bytes, checkpoints: np.ndarray, n: int, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

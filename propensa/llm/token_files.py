@@ -11,7 +11,10 @@ Each block is decoded on its own.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -36,6 +39,12 @@ TOKENIZED_BYTES = 2 << 20
 # Words that the tokenizer gets at once; what it returns takes far more memory than their ids.
 TOGETHER = 1000
 
+# How some tokenizers part a text: letters never share a piece with punctuation after them.
+LETTERS_APART = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+
 
 class WordEncoder:
     """Ids of texts for tokenizers that drop white space, so that a word's ids don't depend on its neighbours."""
@@ -52,10 +61,22 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         if suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
             self.ends[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
+        self.joint = self._joint()
         # words that came up again, and others; most of those never will
         self.known: dict[str, bytes] = {}
         self.once: dict[str, bytes] = {}
 
+    def _joint(self) -> str | None:
+        """A pattern for a letter and the punctuation after it, if white space between them changes no id.
+
+        Apostrophes may belong to the letters after them, and special tokens must stay whole.
+        """
+        if json.loads(self.tokenizer.to_str())["pre_tokenizer"] != LETTERS_APART:
+            return None
+        special = {c for token in self.tokenizer.get_added_tokens_decoder().values() for c in token.content}
+        marks = "".join(re.escape(c) for c in string.punctuation if c != "'" and c not in special)
+        return f"([A-Za-zÀ-ÖØ-öø-ÿ])([{marks}])"
+
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -77,14 +98,25 @@ class WordEncoder:
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
+        if self.joint:  # far fewer words are new without the punctuation after them
+            texts = pc.replace_substring_regex(texts, self.joint, r"\1 \2")
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = split.flatten().dictionary_encode()
         distinct, code = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
-        self.known.update((w, self.once.pop(w)) for w in distinct if w in self.once)
-        new = [w for w in distinct if w not in self.known]
+        known = list(map(self.known.get, distinct))
+        others = [i for i, data in enumerate(known) if data is None]
+        new = []
+        for i in others:
+            word = distinct[i]
+            if word in self.once:
+                self.known[word] = known[i] = self.once.pop(word)
+            else:
+                new.append(word)
         for low in range(0, len(new), TOGETHER):
             self._learn(new[low : low + TOGETHER])
-        known = [self.known.get(w) or self.once.get(w, b"") for w in distinct]
+        for i in others:
+            if known[i] is None:
+                known[i] = self.once[distinct[i]]
         for words in (self.known, self.once):
             for word in list(islice(words, max(0, len(words) - REMEMBERED))):
                 del words[word]
@@ -114,12 +146,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
     ids = f"{path}-ids"
     ordered = dealt_in_order(docs).filter("NOT guest").drop("guest")
     ordered.mapInArrow(lambda batches: _tokenized(batches, tokenizer_path, end_id),
-                       "part int, before long, docs array<long>, sizes array<int>, ids binary").write.option(
+                       "part int, before long, docs array<long>, sizes array<int>, ids binary, used array<int>, times array<int>").write.option(
         "compression", "zstd").parquet(ids)
     blocks = spark.read.parquet(ids)
 
     counts = np.zeros(0, np.int64)
-    for row in blocks.select("ids").mapInArrow(_counted, "id long, n long").groupBy("id").sum("n").toLocalIterator():
+    for row in blocks.select("used", "times").mapInArrow(_counted, "id long, n long").groupBy("id").sum("n").toLocalIterator():
         if row[0] >= len(counts):  # as many rows as the vocabulary has ids
             counts = np.append(counts, np.zeros(row[0] + 1 - len(counts), np.int64))
         counts[row[0]] = row[1]
@@ -158,10 +190,13 @@ def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: i
             ids, sizes = encoder.ids(rows.column("text"))
             ids = np.insert(ids, np.cumsum(sizes), end_id)
             sizes += 1
+            times = np.bincount(ids)
+            used = np.flatnonzero(times)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([at], pa.int32()), pa.array([before]), pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                 pa.array([sizes], pa.list_(pa.int32())), pa.array([ids.tobytes()], pa.binary())],
-                ["part", "before", "docs", "sizes", "ids"])
+                 pa.array([sizes], pa.list_(pa.int32())), pa.array([ids.tobytes()], pa.binary()),
+                 pa.array([used], pa.list_(pa.int32())), pa.array([times[used]], pa.list_(pa.int32()))],
+                ["part", "before", "docs", "sizes", "ids", "used", "times"])
             before += int(sizes.sum())
 
 
@@ -169,10 +204,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _encoder.cache_clear()  # this worker may have tokenized before
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-            more[: len(total)] += total
-            total = more
+        used, times = (batch.column(name).flatten().to_numpy() for name in ("used", "times"))
+        more = np.zeros(max(len(total), used.max(initial=-1) + 1), np.int64)
+        more[: len(total)] = total
+        np.add.at(more, used, times)
+        total = more
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 

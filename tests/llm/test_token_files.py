@@ -81,6 +81,24 @@ def test_many_new_words_go_to_the_tokenizer_a_few_at_a_time():
     assert max(sizes) <= 1000
 
 
+def test_a_known_word_is_not_new_with_punctuation_after_it():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # made-up words, among them special tokens, apostrophes, and marks that join with letters or punctuation
+    words = ["Qwob", "quéö", "x's", "O'Neil", "<|endoftext|>", "a<|endoftext|>b", "e\u0301", "ΑΣ", "7", "=\u0338", "İ"]
+    ends = ["", ",", "!!", ".b", "'s,", "...c", "'", ".'re", "=\u0338", "-7", "|>", "_x", "\\", "]"]
+    texts = [w + a + b for w in words for a in ends for b in ends]
+    ids, counts = encoder.ids(pa.array(texts))
+    want = [encoder.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+    assert ids.tolist() == sum(want, []) and counts.tolist() == [len(x) for x in want]
+
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.ids(pa.array(["Qwob, ! wobq."]))
+    learned = []
+    encoder._learn = learned.extend
+    encoder.ids(pa.array(["wobq, Qwob! Qwob."]))
+    assert learned == []
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert read_token_files(spark, write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, 2)).count() == 0
